@@ -277,7 +277,7 @@ def route_avg_price_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.col("PULocationID").alias("pickup_location_id"),
         F.col("DOLocationID").alias("dropoff_location_id"),
     ).agg(
-        F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("_total"),
+        F.sum(F.round(F.col("total_amount") * 100).cast("long")).alias("_cents"),
         F.count("total_amount").alias("_n"),
     )
     pu = bounded_broadcast(_names(zones, "pu"))
@@ -289,7 +289,7 @@ def route_avg_price_frame(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "pickup_location_id",
         "dropoff_location_id",
         route_label("pu_name", "do_name").alias("route"),
-        F.when(F.col("_n") > 0, (F.col("_total") / F.col("_n")).cast("double")).alias(
+        F.when(F.col("_n") > 0, F.col("_cents").cast("double") / F.col("_n") / F.lit(100.0)).alias(
             "avg_total_amount"
         ),
     )
