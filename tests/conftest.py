@@ -35,6 +35,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1024")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -49,10 +49,16 @@ def _norm(v):
 
 def rows_of(pdf: pd.DataFrame, columns):
     pdf = pdf[list(columns)]
-    return sorted(
-        (tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)),
-        key=repr,
-    )
+    rows = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: repr(tuple(round(v, 3) if isinstance(v, float) else v for v in r)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, (float, int)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame):
@@ -62,4 +68,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame):
     want = rows_of(expected, columns)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
