@@ -1,8 +1,9 @@
 """Warehouse models: zone dimension, staging, star-schema facts and dashboard tables.
 
-Layers are written once and read back by the next layer (staging, then
-facts), so a rebuild never recomputes a deduplication twice and each layer
-can be reconciled against the one before it.
+A full build writes each layer once and the next layer reads it back
+(staging, then facts), so a deduplication is never computed twice and each
+layer can be reconciled against the one before it.  A single table or
+dashboard is built as one plan, writing only what it outputs.
 """
 
 from __future__ import annotations
@@ -234,17 +235,28 @@ def fact_fhv_trips_frame(stg_fhv: DataFrame, zones: DataFrame) -> DataFrame:
 class Warehouse:
     """The staging and fact layers of one build, written under one folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str | None = None,
+        materialize=("stg_yellow", "stg_green", "stg_fhv", "fact_trips", "fact_fhv_trips"),
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.root = root or workspace(spark, "warehouse")
+        self.materialize = set(materialize)
         self._built: dict[str, DataFrame] = {}
 
     def _layer(self, name: str, build) -> DataFrame:
+        """A layer: written once and read back if materialised, else a lazy plan."""
         if name not in self._built:
-            path = f"{self.root}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            self._built[name] = self.spark.read.parquet(path)
+            if name in self.materialize:
+                path = f"{self.root}/{name}"
+                build().write.mode("overwrite").parquet(path)
+                self._built[name] = self.spark.read.parquet(path)
+            else:
+                self._built[name] = build()
         return self._built[name]
 
     def zones(self) -> DataFrame:
@@ -273,11 +285,12 @@ class Warehouse:
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).fact_trips()
+    """Write the fact table; staging runs inside the same plan."""
+    return Warehouse(spark, data_dir, materialize=["fact_trips"]).fact_trips()
 
 
 def fact_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).fact_fhv_trips()
+    return Warehouse(spark, data_dir, materialize=["fact_fhv_trips"]).fact_fhv_trips()
 
 
 def _fact_sql(stage_sql: str, cols: str) -> str:
@@ -318,7 +331,7 @@ def service_share_frame(fact: DataFrame, y1: int = 2019, y2: int = 2021) -> Data
 
 
 def service_share(spark: SparkSession, data_dir: str, y1: int = 2019, y2: int = 2021) -> DataFrame:
-    return service_share_frame(Warehouse(spark, data_dir).fact_trips(), y1, y2)
+    return service_share_frame(Warehouse(spark, data_dir, materialize=()).fact_trips(), y1, y2)
 
 
 SERVICE_SHARE_SQL = f"""
@@ -337,7 +350,7 @@ def monthly_trips_frame(fact_fhv: DataFrame) -> DataFrame:
 
 
 def monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_trips_frame(Warehouse(spark, data_dir).fact_fhv_trips())
+    return monthly_trips_frame(Warehouse(spark, data_dir, materialize=()).fact_fhv_trips())
 
 
 MONTHLY_TRIPS_SQL = f"""
@@ -359,7 +372,7 @@ def borough_monthly_trips_frame(fact: DataFrame) -> DataFrame:
 
 
 def borough_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return borough_monthly_trips_frame(Warehouse(spark, data_dir).fact_trips())
+    return borough_monthly_trips_frame(Warehouse(spark, data_dir, materialize=()).fact_trips())
 
 
 BOROUGH_MONTHLY_TRIPS_SQL = f"""

@@ -177,3 +177,20 @@ def test_data_files_skip_markers(spark, tmp_path):
     spark.range(10).repartition(3).write.parquet(path)
     names = [os.path.basename(r.path) for r in data_files(spark, path).collect()]
     assert len(names) == 3 and all(n.startswith("part-") for n in names)
+
+
+def test_approx_distinct_bases_within_five_percent(spark):
+    from ridewise.plans.fhv_warehouse import approx_distinct_bases
+
+    folder = data_dir("sf0.01")
+    approx = {r.source_month: r.approx_bases for r in approx_distinct_bases(spark, folder).collect()}
+    fhv = spark.read.parquet(os.path.join(folder, "fhv_trips.parquet"))
+    exact = {
+        r[0]: r[1]
+        for r in fhv.groupBy(F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1))
+        .agg(F.count_distinct("dispatching_base_num"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    for month, n in exact.items():
+        assert abs(approx[month] - n) <= 0.05 * n
