@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 from ridewise.session import shared_dir
 
 
+#: Lower-cases ASCII letters and turns ASCII characters other than letters and digits into spaces.
+_WORDS_ONLY = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
+
+
+def ascii_words(text: bytes) -> list[bytes]:
+    """Runs of digits, lower-cased ASCII letters and characters beyond ASCII."""
+    return text.translate(_WORDS_ONLY).split()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.llm.common import WordIds, chunks_of_texts, read_table
+from ridewise.llm.common import WordIds, ascii_words, chunks_of_texts, read_table
 
 #: Dimensions of a latent space, and passages factored together.
 RANK = 128
@@ -48,14 +48,12 @@ RARE = 200
 #: Share of an item's words in common that is a leak, without and with its answer.
 COPIED, PARAPHRASED = 0.9, 0.7
 LEAKS = "array<struct<item_id long, share double, cosine double, word long>>"
-#: Lower-cases ASCII letters and turns ASCII characters other than letters and digits into spaces.
-WORDS_ONLY = bytes(ord(chr(c).lower()) if c >= 128 or chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 
 
 def words_of(text: bytes) -> list[bytes]:
     if not text.isascii():
         text = text.decode("utf-8", "replace").lower().encode()
-    return text.translate(WORDS_ONLY).split()
+    return ascii_words(text)
 
 
 @dataclass
