@@ -36,15 +36,15 @@ def _hashed(words: Column) -> Column:
 def signatures(text: Column, chain: int = CHAIN_WORDS) -> Column:
     """The sorted distinct hashes of a text's signatures."""
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    # what stands between anchors: each part but the first follows one, and none after it is empty but the last
-    parts = F.split(words, f" (?:(?:{'|'.join(ANCHORS)}) )+")
-    following = F.filter(F.slice(parts, 2, 2**31 - 1), lambda part: part != "")
+    # what stands between anchors: each part but the first follows one, and is blank between anchors in a row
+    parts = F.split(words, f" (?:{'|'.join(ANCHORS)})(?= )")
+    following = F.filter(F.transform(F.slice(parts, 2, 2**31 - 1), F.trim), lambda part: part != "")
 
     def first_words(part: Column, at: Column) -> Column:
         joined = part
         for step in range(1, chain):
             joined = F.concat_ws(" ", joined, F.get(following, at + step))
-        return _hashed(F.substring_index(F.trim(joined), " ", chain))
+        return _hashed(F.substring_index(joined, " ", chain))
 
     chains = F.array_distinct(F.transform(following, first_words))
     plain = F.transform(F.filter(F.split(words, " "), lambda word: word != ""), _hashed)
