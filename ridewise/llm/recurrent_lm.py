@@ -279,7 +279,7 @@ def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), group)), pa.array(list(words), pa.binary())], ["part", "word"])
 
     for batch in batches:
-        for part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for part, text in zip(batch["part"].to_pylist(), batch["text"].to_pylist()):
             if part != group:
                 if words:
                     yield found()
@@ -296,7 +296,8 @@ def scored(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size) // GROUP_BYTES + 1
     rows = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"), "doc_id", F.col("text").cast("binary").alias("text"))
-    words = rows.repartition("part").sortWithinPartitions("part").select("part", "text").mapInArrow(_own_words, "part long, word binary").join(counts, "word")
+    rows = rows.repartition("part")  # read twice, shuffled once
+    words = rows.sortWithinPartitions("part").mapInArrow(_own_words, "part long, word binary").join(counts, "word")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         own = shared.value
