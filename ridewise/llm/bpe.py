@@ -33,7 +33,7 @@ from ridewise.llm.common import chunks_of_texts, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and pieces of words, that a task remembers before it starts anew.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 _SPACE = regex.compile(r"\p{White_Space}+")
 #: Characters that str.split() takes for blanks though Unicode's White_Space doesn't.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
