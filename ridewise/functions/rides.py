@@ -49,8 +49,14 @@ LOW_TOPIC = "rides.low_amount"
 
 
 def _parsed(value: Column):
+    """The value's fields as text and as typed columns; null unless it is one JSON object and no more."""
     text = value.cast("string")
-    return F.from_json(text, _TEXT_SCHEMA), F.from_json(text, _TYPED_SCHEMA)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return (
+        F.when(alone, F.from_json(text, _TEXT_SCHEMA, strict)),
+        F.when(alone, F.from_json(text, _TYPED_SCHEMA, strict)),
+    )
 
 
 def decode_rides(messages: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def decode_rides(messages: DataFrame) -> DataFrame:
 def _vendor_int(fields: Column, typed: Column) -> Column:
     """``vendorId`` as an integer: a JSON integer, or a string of decimal digits."""
     text = fields["vendorId"]
-    from_digits = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    from_digits = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
     return F.coalesce(typed["vendorId"], from_digits)
 
 

@@ -16,6 +16,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A file stream skips files older than this against its newest one; Spark's default is a week.
+MAX_FILE_AGE = "36500d"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and stream checkpoints."""
@@ -49,12 +52,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

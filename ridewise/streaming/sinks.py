@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.rides import MESSAGE_SCHEMA
+from ..session import MAX_FILE_AGE
+
+
+def _as_glob(source_dir: str, pattern: str) -> str:
+    """A glob for the tables in ``source_dir``, each a single file or a folder of files.
+
+    A stream can't open a single file by its plain path, so a name without
+    wildcards gets its last letter in brackets.
+    """
+    if not set(pattern) & set("*?[{"):
+        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
+    return f"{source_dir.rstrip('/')}/{pattern}"
 
 
 def message_stream(
@@ -27,11 +39,11 @@ def message_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ride messages landed as Parquet files in ``source_dir``, read as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", pattern)
+    """Ride messages landed as Parquet files or tables in ``source_dir``, read as a stream."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(_as_glob(source_dir, pattern))
 
 
 def kafka_message_stream(
@@ -53,12 +65,12 @@ def kafka_message_stream(
 
 
 def table_stream(spark: SparkSession, source_dir: str, pattern: str, max_files_per_trigger=None) -> DataFrame:
-    """Parquet files matching ``pattern`` in ``source_dir`` as a stream, schema from the files."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files or tables matching ``pattern`` in ``source_dir`` as a stream, schema from the files."""
+    path = _as_glob(source_dir, pattern)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 def append_files(
