@@ -14,6 +14,8 @@ Two empty fingerprints have likeness 1, an empty and another one 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ CHAIN_WORDS = 2
 LEAST_LIKENESS = 0.1
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _hashed(words: Column) -> Column:
     return F.xxhash64(words).bitwiseAND(2**32 - 1)
 
@@ -38,17 +45,17 @@ def signatures(text: Column, chain: int = CHAIN_WORDS) -> Column:
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     # what stands between anchors: each part but the first follows one, and is blank between anchors in a row
     parts = F.split(words, f" (?:{'|'.join(ANCHORS)})(?= )")
-    following = F.filter(F.transform(F.slice(parts, 2, 2**31 - 1), F.trim), lambda part: part != "")
+    following = F.filter(F.transform(F.slice(parts, F.lit(2), F.size(parts)), F.trim), lambda part: part != "")
+
+    def chains(following: Column) -> Column:
+        def first_words(part: Column, at: Column) -> Column:
+            joined = F.concat_ws(" ", part, *[F.get(following, at + step) for step in range(1, chain)])
+            return _hashed(F.substring_index(joined, " ", chain))
 
-    def first_words(part: Column, at: Column) -> Column:
-        joined = part
-        for step in range(1, chain):
-            joined = F.concat_ws(" ", joined, F.get(following, at + step))
-        return _hashed(F.substring_index(joined, " ", chain))
+        return F.array_distinct(F.transform(following, first_words))
 
-    chains = F.array_distinct(F.transform(following, first_words))
-    plain = F.transform(F.filter(F.split(words, " "), lambda word: word != ""), _hashed)
-    return F.array_sort(F.when(F.size(chains) > 0, chains).otherwise(F.array_distinct(plain)))
+    plain = F.array_distinct(F.transform(F.filter(F.split(words, " "), lambda word: word != ""), _hashed))
+    return F.array_sort(_let(_let(following, chains), lambda found: F.when(F.size(found) > 0, found).otherwise(plain)))
 
 
 def fingerprint(found: Column) -> Column:
