@@ -20,10 +20,3 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small``."""
     rows = small.limit(max_rows + 1).count()
     return F.broadcast(small) if rows <= max_rows else small
-
-
-def zone_attributes(zones: DataFrame, prefix: str, columns=("Borough", "Zone")) -> DataFrame:
-    """Zone lookup keyed by ``<prefix>_location_key`` with prefixed attribute names."""
-    out = [F.col("LocationID").alias(f"{prefix}_location_key")]
-    out += [F.col(c).alias(f"{prefix}_{c.lower()}") for c in columns]
-    return zones.select(*out)

@@ -54,8 +54,8 @@ def write_one_file_per_partition(df: DataFrame, path: str, partition_cols, mode=
     )
 
 
-def write_clustered(df: DataFrame, path: str, keys, files: int, mode="overwrite") -> None:
-    """Write at most ``files`` files holding consecutive ranges of ``keys``, sorted inside.
+def write_clustered(df: DataFrame, path: str, keys, files: int | None = None, mode="overwrite") -> None:
+    """Write files holding consecutive ranges of ``keys``, sorted inside: at most ``files``, or as many as the data needs.
 
     Range partitioning samples the keys to pick boundaries, so files are of
     similar size; a filter on the leading key touches only the files (and
@@ -63,7 +63,7 @@ def write_clustered(df: DataFrame, path: str, keys, files: int, mode="overwrite"
     """
     keys = list(keys)
     (
-        df.repartitionByRange(files, *keys)
+        df.repartitionByRange(*([files] if files else []), *keys)
         .sortWithinPartitions(*keys)
         .write.mode(mode)
         .parquet(path)

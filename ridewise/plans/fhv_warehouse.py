@@ -19,9 +19,6 @@ from ..sources import tables
 DEFAULT_BASES = ("B02871", "B00009", "B00021")
 PARTITION_CAP = 4000
 
-# Files written by the clustered layout (not partitioned).
-CLUSTERED_FILES = 8
-
 
 def with_dropoff_date(fhv: DataFrame) -> DataFrame:
     return fhv.withColumn("dropoff_date", F.to_date("dropoff_datetime"))
@@ -261,9 +258,8 @@ def shared_ride_count(
     spark: SparkSession, data_dir: str, flag: int = 5, bases=DEFAULT_BASES
 ) -> DataFrame:
     path = workspace(spark, "fhv_clustered_base_flag")
-    write_clustered(
-        tables.fhv(spark, data_dir), path, ["dispatching_base_num", "SR_Flag"], CLUSTERED_FILES
-    )
+    # the pickup time lets a busy base spread over several files
+    write_clustered(tables.fhv(spark, data_dir), path, ["dispatching_base_num", "SR_Flag", "pickup_datetime"])
     return shared_ride_count_frame(spark.read.parquet(path), flag, bases)
 
 

@@ -84,11 +84,8 @@ def build_dim_zones(spark: SparkSession, zones: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
-def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = workspace(spark, "dim_zones")
-    zones = tables.zones(spark, data_dir)
-    build_dim_zones(spark, zones, path)
-    return build_dim_zones(spark, zones, path)
+def dim_zones(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return build_dim_zones(spark, tables.zones(spark, data_dir), out or workspace(spark, "dim_zones"))
 
 
 DIM_ZONES_SQL = """
@@ -359,6 +356,22 @@ FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 1
 """
 
 
+def fhv_base_monthly_trips_frame(fact_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, as the base dashboards show them."""
+    month = F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month")
+    return fact_fhv.groupBy("dispatching_base_num", month).agg(F.count("*").alias("trips"))
+
+
+def fhv_base_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fhv_base_monthly_trips_frame(Warehouse(spark, data_dir, materialize=()).fact_fhv_trips())
+
+
+FHV_BASE_MONTHLY_TRIPS_SQL = f"""
+SELECT dispatching_base_num, strftime(pickup_datetime, '%Y-%m') AS pickup_month, COUNT(*) AS trips
+FROM ({FACT_FHV_TRIPS_SQL}) GROUP BY 1, 2
+"""
+
+
 def borough_monthly_trips_frame(fact: DataFrame) -> DataFrame:
     return fact.groupBy(
         "service_type",

@@ -8,7 +8,7 @@ SQL over the raw tables; the tests run them in DuckDB as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import (
@@ -30,9 +30,9 @@ from ..sources import tables
 DEFAULT_SINCE = "2020-01-01 00:00:00"
 
 
-def _materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a report table to the shared workspace and return it read back."""
-    path = workspace(spark, name)
+def _materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace the report table at ``path`` (by default a new folder) and return it read back."""
+    path = path or workspace(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -53,9 +53,9 @@ def hourly_zone_revenue_frame(trips: DataFrame, pickup: str, since=DEFAULT_SINCE
     )
 
 
-def hourly_zone_revenue(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE) -> DataFrame:
+def hourly_zone_revenue(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, out: str | None = None) -> DataFrame:
     report = hourly_zone_revenue_frame(tables.yellow(spark, data_dir), "tpep_pickup_datetime", since)
-    return _materialize(spark, report, "hourly_zone_revenue")
+    return _materialize(spark, report, "hourly_zone_revenue", out)
 
 
 HOURLY_ZONE_REVENUE_SQL = """
@@ -106,14 +106,14 @@ def revenue_report_frame(
     )
 
 
-def revenue_report(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE) -> DataFrame:
+def revenue_report(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, out: str | None = None) -> DataFrame:
     report = revenue_report_frame(
         tables.green(spark, data_dir),
         tables.yellow(spark, data_dir),
         tables.zones(spark, data_dir),
         since,
     )
-    return _materialize(spark, report, "revenue_report")
+    return _materialize(spark, report, "revenue_report", out)
 
 
 REVENUE_REPORT_SQL = """
@@ -578,5 +578,88 @@ FROM a
 """
 
 
-def fill_unknown_names(df: DataFrame, cols) -> DataFrame:
-    return df.withColumns({c: fill_unknown(c) for c in cols})
+# --------------------------------------------------------------------------
+# Demand profiles over both taxi services
+
+
+def _taxi_pickups(yellow: DataFrame, green: DataFrame) -> DataFrame:
+    """Pickup zone, pickup time and amount of all trips of both services."""
+    return yellow.select(
+        F.col("PULocationID").alias("zone_id"), F.col("tpep_pickup_datetime").alias("pickup"), "total_amount"
+    ).unionByName(
+        green.select(F.col("PULocationID").alias("zone_id"), F.col("lpep_pickup_datetime").alias("pickup"), "total_amount")
+    )
+
+
+def zone_hour_of_day_demand_frame(yellow: DataFrame, green: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup zone and hour of day over all months: when a zone is busy."""
+    return (
+        _taxi_pickups(yellow, green)
+        .groupBy("zone_id", F.hour("pickup").alias("hour_of_day"))
+        .agg(F.count("*").alias("trips"), exact_money_sum("total_amount").alias("revenue"))
+    )
+
+
+def zone_hour_of_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_hour_of_day_demand_frame(tables.yellow(spark, data_dir), tables.green(spark, data_dir))
+
+
+_TAXI_PICKUPS_SQL = """
+SELECT PULocationID AS zone_id, tpep_pickup_datetime AS pickup, total_amount FROM yellow_trips
+UNION ALL SELECT PULocationID, lpep_pickup_datetime, total_amount FROM green_trips
+"""
+
+ZONE_HOUR_OF_DAY_DEMAND_SQL = f"""
+SELECT zone_id, CAST(hour(pickup) AS INTEGER) AS hour_of_day, COUNT(*) AS trips,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM ({_TAXI_PICKUPS_SQL}) GROUP BY 1, 2
+"""
+
+
+def zone_year_change_frame(yellow: DataFrame, green: DataFrame, zones: DataFrame, year: int = 2020) -> DataFrame:
+    """Trips and revenue of each zone and month beside those of the same month a year earlier.
+
+    Both years come from one scan and one aggregation.
+    """
+    trips = _taxi_pickups(yellow, green).where(
+        in_time_range("pickup", f"{year - 1:04d}-01-01 00:00:00", f"{year + 1:04d}-01-01 00:00:00")
+    )
+    this_year = F.year("pickup") == year
+
+    def revenue(wanted: Column) -> Column:
+        return F.coalesce(exact_money_sum(F.when(wanted, F.col("total_amount"))), F.lit(0.0))
+
+    counted = trips.groupBy("zone_id", F.month("pickup").alias("month")).agg(
+        F.count(F.when(this_year, 1)).alias("trips"),
+        F.count(F.when(~this_year, 1)).alias("trips_before"),
+        revenue(this_year).alias("revenue"),
+        revenue(~this_year).alias("revenue_before"),
+    )
+    names = zones.select(F.col("LocationID").alias("zone_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone_name"))
+    change = F.lit(100.0) * (F.col("trips") - F.col("trips_before")) / F.nullif(F.col("trips_before"), F.lit(0))
+    return counted.join(bounded_broadcast(names), "zone_id").select(
+        "zone_id", "month", "borough", "zone_name", "trips", "trips_before", "revenue", "revenue_before",
+        change.alias("trips_change_pct"),
+    )
+
+
+def zone_year_change(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    return zone_year_change_frame(
+        tables.yellow(spark, data_dir), tables.green(spark, data_dir), tables.zones(spark, data_dir), year
+    )
+
+
+ZONE_YEAR_CHANGE_SQL = f"""
+WITH m AS (
+  SELECT zone_id, CAST(month(pickup) AS INTEGER) AS month, year(pickup) = 2020 AS now,
+         CAST(total_amount AS DECIMAL(18, 2)) AS amount
+  FROM ({_TAXI_PICKUPS_SQL}) WHERE year(pickup) IN (2019, 2020)),
+c AS (
+  SELECT zone_id, month, COUNT(*) FILTER (now) AS trips, COUNT(*) FILTER (NOT now) AS trips_before,
+         CAST(COALESCE(SUM(amount) FILTER (now), 0) AS DOUBLE) AS revenue,
+         CAST(COALESCE(SUM(amount) FILTER (NOT now), 0) AS DOUBLE) AS revenue_before
+  FROM m GROUP BY 1, 2)
+SELECT zone_id, month, Borough AS borough, Zone AS zone_name, trips, trips_before, revenue, revenue_before,
+       100.0 * (trips - trips_before) / NULLIF(trips_before, 0) AS trips_change_pct
+FROM c JOIN taxi_zones ON LocationID = zone_id
+"""

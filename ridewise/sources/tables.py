@@ -35,11 +35,3 @@ def hvfhv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_zones")
-
-
-def ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ride_messages")
-
-
-def trip_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trip_csv_lines")

@@ -9,20 +9,8 @@ a file stream, run to completion and return the sink read back.
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from ..functions.rides import (
     GREEN_TOPIC,
@@ -38,8 +26,9 @@ from ..functions.scalars import utc_date
 from ..session import workspace
 from .sinks import (
     append_files,
+    each_batch,
+    landed,
     message_stream,
-    read_last_batch,
     read_latest,
     routed_batches,
     versioned_batches,
@@ -157,124 +146,109 @@ def vendor_sliding_counts(
     return out.select("window_start", "window_end", "vendor_id", "rides")
 
 
-def session_counts(rides: DataFrame, gap: str) -> DataFrame:
-    """Rides per vendor session; a session ends after a quiet ``gap``."""
-    return rides.groupBy(F.session_window("timestamp", gap).alias("s"), "vendor_id").agg(
-        F.count("*").alias("rides")
-    ).select(
-        "vendor_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "rides",
+def session_buckets(rides: DataFrame, gap: str) -> DataFrame:
+    """First time, last time and count of rides per vendor and ``gap``-long time bucket.
+
+    Rides of one bucket are less than ``gap`` apart, so they share a session.
+    """
+    return rides.groupBy(F.window("timestamp", gap).alias("w"), "vendor_id").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("rides")
+    ).select("vendor_id", F.col("w.start").alias("bucket"), "first", "last", "rides")
+
+
+def merged_sessions(buckets: DataFrame, gap: str) -> DataFrame:
+    """Sessions from :func:`session_buckets`: a session ends after a quiet ``gap``.
+
+    A vendor's window holds one row per bucket, however many rides there are.
+    """
+    pause = F.expr(f"INTERVAL {gap}")
+    in_order = Window.partitionBy("vendor_id").orderBy("bucket")
+    quiet = F.col("first") > F.lag("last").over(in_order) + pause
+    marked = buckets.withColumn("_starts", F.when(quiet, 1).otherwise(0))
+    return (
+        marked.withColumn("_session", F.sum("_starts").over(in_order))
+        .groupBy("vendor_id", "_session")
+        .agg(
+            F.min("first").alias("session_start"),
+            (F.max("last") + pause).alias("session_end"),
+            F.sum("rides").cast("long").alias("rides"),
+        )
+        .drop("_session")
     )
 
 
 def vendor_session_counts(spark: SparkSession, data_dir: str, gap: str = "5 minutes") -> DataFrame:
     """Sessions per vendor, with no lateness limit.
 
-    Sessions can merge when a later message bridges two of them, so the
-    query runs in complete mode and the last micro-batch is the answer.
+    The stream keeps a summary per time bucket; sessions, which a late message
+    can still merge, are put together when the result is read.
     """
-    counts = session_counts(_valid(spark, data_dir), gap)
-    run = _Run(spark, "vendor_session_counts")
-    versioned_batches(counts, run.out(), run.checkpoint(), mode="complete")
-    return read_last_batch(spark, run.out(), counts.schema)
+    buckets = session_buckets(_valid(spark, data_dir), gap)
+    return merged_sessions(_run_versioned(spark, "vendor_session_counts", buckets, ["vendor_id", "bucket"]), gap)
 
 
 # --------------------------------------------------------------------------
-# Per-partition lateness with user-defined state
+# Lateness per partition
 
-LATE_STATE = StructType(
-    [StructField("max_us", LongType(), True), StructField("windows", StringType(), True)]
-)
-LATE_OUTPUT = StructType(
-    [
-        StructField("topic", StringType(), True),
-        StructField("partition", IntegerType(), True),
-        StructField("vendor_id", IntegerType(), True),
-        StructField("window_us", LongType(), True),
-        StructField("rides", LongType(), True),
-    ]
-)
-MINUTE_US = 60_000_000
+#: Offsets whose running maximum one task computes.
+RANGE_OFFSETS = 100_000
+SOURCE = ["topic", "partition"]
 
 
-def _late_aware_counter(lateness_us: int, window_us: int):
-    """State function: per (topic, partition), drop late messages and count windows.
+def on_time(messages: DataFrame, reached: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Messages at most ``lateness_seconds`` behind the largest time of earlier offsets of their partition.
 
-    A message is late if its time is more than ``lateness`` before the
-    largest time of earlier offsets of its partition.  Counts of windows that
-    no on-time message can reach any more are dropped from the state.
+    ``reached`` (topic, partition, reached) holds the largest times before these
+    messages.  The running maximum is taken within ranges of offsets and over
+    the ranges' own maxima, so a busy partition is spread over many tasks.
+    """
+    ranged = messages.withColumn("_range", F.floor(F.col("offset") / RANGE_OFFSETS))
+    before = (Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy(*SOURCE, "_range").agg(F.max("timestamp").alias("_end")).join(reached, SOURCE, "left")
+    earlier = F.max("_end").over(Window.partitionBy(*SOURCE).orderBy("_range").rowsBetween(*before))
+    ranges = ranges.select(*SOURCE, "_range", F.greatest(earlier, "reached").alias("_before"))
+    within = F.max("timestamp").over(Window.partitionBy(*SOURCE, "_range").orderBy("offset").rowsBetween(*before))
+    limit = F.greatest("_before", "_within") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
+    judged = ranged.withColumn("_within", within).join(ranges, [*SOURCE, "_range"])
+    return judged.where(limit.isNull() | (F.col("timestamp") >= limit)).select(*messages.columns)
+
+
+def count_on_time(messages: DataFrame, path: str, checkpoint: str, lateness_seconds: int = 3600) -> None:
+    """Write each micro-batch's 1-minute counts, without late messages, under its batch id.
+
+    Counts add up over batches.  All that passes from one batch to the next is
+    the largest time of each partition.
     """
 
-    def update(key, batches, state):
-        topic, partition = key
-        if state.exists:
-            max_us, windows_json = state.get
-            windows = json.loads(windows_json)
-        else:
-            max_us, windows = None, {}
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-        ts = frame["ts_us"].to_numpy(dtype=np.int64)
-        start = np.iinfo(np.int64).min if max_us is None else max_us
-        before = np.maximum.accumulate(np.concatenate([[start], ts[:-1]]))
-        limit = np.where(before == np.iinfo(np.int64).min, before, before - lateness_us)
-        on_time = ts >= limit
-        new_max = int(max(start, ts.max()))
-        counted = frame[on_time & frame["valid"].to_numpy()]
-        touched = {}
-        if len(counted):
-            win = (counted["ts_us"] // window_us) * window_us
-            grouped = counted.assign(w=win).groupby(["vendor_id", "w"]).size()
-            for (vendor, w), n in grouped.items():
-                k = f"{int(vendor)}|{int(w)}"
-                windows[k] = windows.get(k, 0) + int(n)
-                touched[k] = windows[k]
-        horizon = new_max - lateness_us
-        windows = {k: v for k, v in windows.items() if int(k.split("|")[1]) + window_us > horizon}
-        state.update((new_max, json.dumps(windows)))
-        if touched:
-            rows = [(topic, partition, int(k.split("|")[0]), int(k.split("|")[1]), v) for k, v in touched.items()]
-            yield pd.DataFrame(rows, columns=[f.name for f in LATE_OUTPUT.fields])
-
-    return update
-
-
-def late_aware_minute_counts(messages: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
-    """Per-partition updates of (vendor, 1-minute window) counts, late messages excluded."""
-    checked = with_validation(messages).select(
-        "topic",
-        "partition",
-        "offset",
-        F.unix_micros("timestamp").alias("ts_us"),
-        "valid",
-        "vendor_id",
-    )
-    return checked.groupBy("topic", "partition").applyInPandasWithState(
-        _late_aware_counter(lateness_seconds * 1_000_000, MINUTE_US),
-        LATE_OUTPUT,
-        LATE_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            schema = batch.select(*SOURCE, F.col("timestamp").alias("reached")).schema
+            before = (
+                spark.read.schema(schema).parquet(f"{path}/reached/batch_id={batch_id - 1}")
+                if batch_id
+                else spark.createDataFrame([], schema)
+            )
+            counts = windowed_counts(on_time(batch, before, lateness_seconds).where("valid"), "1 minute")
+            counts.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
+            after = before.unionByName(batch.select(*SOURCE, F.col("timestamp").alias("reached")))
+            after.groupBy(*SOURCE).agg(F.max("reached").alias("reached")).write.mode("overwrite").parquet(
+                f"{path}/reached/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
+
+    checked = with_validation(messages).select(*SOURCE, "offset", "timestamp", "valid", "vendor_id")
+    each_batch(checked, write_batch, checkpoint)
 
 
 def vendor_minute_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-minute counts per vendor, ignoring messages more than an hour late in their partition."""
-    updates = late_aware_minute_counts(_rides(spark, data_dir))
-    latest = _run_versioned(
-        spark,
-        "vendor_minute_counts_watermark",
-        updates,
-        ["topic", "partition", "vendor_id", "window_us"],
-    )
-    totals = latest.groupBy("vendor_id", "window_us").agg(F.sum("rides").alias("rides"))
-    return totals.select(
-        F.timestamp_micros("window_us").alias("window_start"),
-        F.timestamp_micros(F.col("window_us") + F.lit(MINUTE_US)).alias("window_end"),
-        "vendor_id",
-        F.col("rides").cast("long"),
-    )
+    run = _Run(spark, "vendor_minute_counts_watermark")
+    count_on_time(_rides(spark, data_dir), run.out(), run.checkpoint())
+    counts = spark.read.parquet(run.out("out/counts"))
+    return counts.groupBy("window_start", "window_end", "vendor_id").agg(F.sum("rides").cast("long").alias("rides"))
 
 
 # --------------------------------------------------------------------------
@@ -282,7 +256,7 @@ def vendor_minute_counts_watermark(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def interval_join(
-    yellow: DataFrame, green: DataFrame, within_seconds: int = 10, watermark: str | None = None
+    yellow: DataFrame, green: DataFrame, within_seconds: int = 10
 ) -> DataFrame:
     """Pairs of yellow and green rides of one vendor at most ``within`` apart.
 
@@ -308,9 +282,6 @@ def interval_join(
         F.col("timestamp").alias("green_timestamp"),
         F.col("total_amount").alias("green_total_amount"),
     )
-    if watermark:
-        y = y.withWatermark("yellow_timestamp", watermark)
-        g = g.withWatermark("green_timestamp", watermark)
     y_us = F.unix_micros("yellow_timestamp")
     y = y.withColumn(
         "y_bucket",
@@ -341,18 +312,67 @@ def interval_join(
     )
 
 
-def service_ride_interval_join(spark: SparkSession, data_dir: str, within_seconds: int = 10) -> DataFrame:
-    """Yellow and green rides of the same vendor within ``within`` seconds of each other.
+def pair_services(rides: DataFrame, path: str, checkpoint: str, within_seconds: int = 10) -> None:
+    """Write the yellow and green pairs that each micro-batch completes under its batch id.
 
-    Without a watermark the join keeps every ride in state so no pair is
-    missed however late a message arrives; pass ``watermark`` to
-    :func:`interval_join` to bound the state when lateness is bounded.
+    Rides are landed by date, and a batch is joined with the landed rides of the
+    dates it touches.  No pair is lost, however late a message, and no state grows.
     """
-    yellow = _valid(spark, data_dir).filter(F.col("topic") == YELLOW_TOPIC)
-    green = _valid(spark, data_dir).filter(F.col("topic") == GREEN_TOPIC)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = landed(batch, batch_id, f"{path}/rides", within_seconds)
+        yellow, green = F.col("topic") == YELLOW_TOPIC, F.col("topic") == GREEN_TOPIC
+        pairs = interval_join(new.where(yellow), new.unionByName(earlier).where(green), within_seconds)
+        pairs = pairs.unionByName(interval_join(earlier.where(yellow), new.where(green), within_seconds))
+        pairs.write.mode("overwrite").parquet(f"{path}/pairs/batch_id={batch_id}")
+
+    columns = ["topic", "partition", "offset", "timestamp", "vendor_id", "total_amount"]
+    each_batch(rides.select(*columns), write_batch, checkpoint)
+
+
+def service_ride_interval_join(spark: SparkSession, data_dir: str, within_seconds: int = 10) -> DataFrame:
+    """Yellow and green rides of the same vendor within ``within_seconds`` of each other."""
     run = _Run(spark, "service_ride_interval_join")
-    append_files(interval_join(yellow, green, within_seconds), run.out(), run.checkpoint())
-    return spark.read.parquet(run.out())
+    pair_services(_valid(spark, data_dir), run.out(), run.checkpoint(), within_seconds)
+    return spark.read.parquet(run.out("out/pairs")).drop("batch_id")
+
+
+def add_daily_revenue(messages: DataFrame, path: str, checkpoint: str) -> None:
+    """Write each micro-batch's rides and cents per vendor and day under its batch id.
+
+    Messages of a partition with equal key, value and time are one ride.  Copies
+    share their date, so a batch is compared with the landed rides of its own
+    dates only, and a copy counts once however much later it arrives.
+    """
+    ride = ["topic", "partition", "timestamp", "digest"]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new, earlier = landed(batch.dropDuplicates(ride), batch_id, f"{path}/rides")
+        daily = new.join(earlier, ride, "left_anti").groupBy("vendor_id", "event_date")
+        daily.agg(F.count("*").alias("rides"), F.sum("cents").alias("cents")).write.mode("overwrite").parquet(
+            f"{path}/daily/batch_id={batch_id}"
+        )
+
+    content = F.concat_ws(":", F.coalesce(F.hex("key"), F.lit("null")), F.hex("value"))
+    cents = F.round(F.col("total_amount") * 100).cast("long")
+    rides = valid_rides(messages).select(
+        "topic", "partition", "timestamp", F.sha2(content, 256).alias("digest"), "vendor_id", cents.alias("cents")
+    )
+    each_batch(rides, write_batch, checkpoint)
+
+
+def read_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Rides and revenue per vendor and day of all micro-batches so far."""
+    daily = spark.read.parquet(f"{path}/daily").groupBy("vendor_id", "event_date")
+    revenue = (F.sum("cents") / F.lit(100)).cast("double")
+    return daily.agg(F.sum("rides").cast("long").alias("rides"), revenue.alias("revenue"))
+
+
+def vendor_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rides and revenue per vendor; a message delivered again counts once."""
+    run = _Run(spark, "vendor_daily_revenue")
+    add_daily_revenue(_rides(spark, data_dir), run.out(), run.checkpoint())
+    return read_daily_revenue(spark, run.out())
 
 
 def latest_per_vendor(rides: DataFrame) -> DataFrame:
@@ -583,6 +603,14 @@ FROM a WHERE valid AND (prev_max IS NULL OR "timestamp" >= prev_max - INTERVAL 1
 GROUP BY 1, 2, 3
 """
 
+VENDOR_DAILY_REVENUE_SQL = f"""
+WITH once AS (
+  SELECT DISTINCT topic, "partition", "timestamp", key, value, vendor_id, total_amount FROM {_VALID})
+SELECT vendor_id, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date, COUNT(*) AS rides,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM once GROUP BY 1, 2
+"""
+
 SERVICE_RIDE_INTERVAL_JOIN_SQL = f"""
 SELECT y.vendor_id, y."partition" AS yellow_partition, y."offset" AS yellow_offset,
        y."timestamp" AS yellow_timestamp, y.total_amount AS yellow_total_amount,

@@ -13,14 +13,20 @@ and a test drive the same code.  Sinks are idempotent:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.rides import MESSAGE_SCHEMA
+from ..functions.scalars import utc_date
 from ..session import MAX_FILE_AGE
 
+#: Files of a backlog that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
+
 
 def _as_glob(source_dir: str, pattern: str) -> str:
     """A glob for the tables in ``source_dir``, each a single file or a folder of files.
@@ -37,7 +43,7 @@ def message_stream(
     spark: SparkSession,
     source_dir: str,
     pattern: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Ride messages landed as Parquet files or tables in ``source_dir``, read as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
@@ -95,12 +101,8 @@ def append_files(
     writer.start(path).awaitTermination()
 
 
-def versioned_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
-    """Run a stream whose micro-batches are written under ``batch_id=<n>`` (idempotent)."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
+def each_batch(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Run a stream through ``write_batch(batch, batch_id)`` until caught up."""
     (
         df.writeStream.outputMode(mode)
         .foreachBatch(write_batch)
@@ -111,6 +113,32 @@ def versioned_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "up
     )
 
 
+def landed(batch: DataFrame, batch_id: int, path: str, margin_seconds: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch's rows under ``path`` by the UTC date of ``timestamp``.
+
+    Returns them as stored, and the rows of earlier batches on the dates that lie
+    within ``margin_seconds`` of them.  A replayed batch replaces itself.
+    """
+    dated = batch.withColumn("event_date", utc_date("timestamp"))
+    dated.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/batch_id={batch_id}")
+    rows = batch.sparkSession.read.schema(_with_batch_id(dated.schema)).parquet(path)
+    new = rows.where(F.col("batch_id") == batch_id)
+    margin = F.expr(f"INTERVAL {margin_seconds} SECONDS")
+    touched = F.explode(F.array(utc_date(F.col("timestamp") - margin), utc_date(F.col("timestamp") + margin)))
+    dates = [row[0] for row in new.select(touched).distinct().collect()]
+    earlier = rows.where((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
+    return new.drop("batch_id"), earlier.drop("batch_id")
+
+
+def versioned_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
+    """Run a stream whose micro-batches are written under ``batch_id=<n>`` (idempotent)."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    each_batch(df, write_batch, checkpoint, mode)
+
+
 def routed_batches(df: DataFrame, routes: dict, path: str, checkpoint: str) -> None:
     """Write each micro-batch to several outputs, one filter per output name.
 
@@ -129,14 +157,7 @@ def routed_batches(df: DataFrame, routes: dict, path: str, checkpoint: str) -> N
         finally:
             batch.unpersist()
 
-    (
-        df.writeStream.outputMode("append")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    each_batch(df, write_batch, checkpoint)
 
 
 def _with_batch_id(schema: StructType) -> StructType:
@@ -156,10 +177,3 @@ def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
     others = [c for c in table.columns if c not in keys and c != "batch_id"]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
-
-
-def read_last_batch(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows of the last micro-batch of a complete-mode output."""
-    table = _read_or_empty(spark, path, _with_batch_id(schema))
-    last = table.agg(F.max("batch_id")).first()[0]
-    return table.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
