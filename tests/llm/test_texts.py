@@ -72,6 +72,25 @@ def test_spot_signatures(spark):
     assert near[0, 1] == 1 and near[2, 3] == 1 and near[0, 2] == 0 and near[0, 4] == 0
 
 
+def test_near_documents_equal_brute_force(spark):
+    draw = random.Random(4)
+    base = [[f"the w{draw.randrange(60)} x{i}" for i in range(n)] for n in (1, 4, 9, 12, 40)]
+    texts = [" ".join(draw.choice([part, part, part, part, part, "the new word"]) if draw.random() < 0.4 else part for part in b) for b in base for _ in range(25)]
+    rows = [*enumerate([*texts, None, "", texts[0]]), (None, texts[-1]), (None, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    members, pairs = spot_signatures.near_documents(frame)
+    members = members.collect()
+    assert len(members) == len(rows)
+    sets = {r.doc_id: frozenset(r.s) for r in frame.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).collect() if r.doc_id is not None}
+    first = {}
+    for i in sorted(sets):
+        first.setdefault(sets[i], i)
+    assert {r.doc_id: r.class_id for r in members if r.doc_id is not None} == {i: first[s] for i, s in sets.items()}
+    expected = {(a, b) for s, a in first.items() for t, b in first.items() if a < b and s | t and len(s & t) >= 0.8 * len(s | t)}
+    found = [(r.class_id, r.other_id) for r in pairs.collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 20
+
+
 PAGE = """<!DOCTYPE html><head><title>x</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav>
 <article><h1>A &amp; B</h1><div class="ad">Buy</div><p>one <b>t</b>wo<br>three<script>var a="</p>";</script>
 <div id="comments"><p>first!</p></div><aside>more</aside><form>name</form></article><footer>&copy;</footer>"""
