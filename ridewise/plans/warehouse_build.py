@@ -3,12 +3,15 @@ and the end-to-end daily refresh from landing files to dashboards."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.layout import write_partitioned
+from ..operators.layout import data_files, write_partitioned
 from ..schemas import PICKUP_COLUMN
 from ..sources import landing
+from ..sources.files import copy_files
 from .fhv_warehouse import register_table
 from .models import (
     borough_monthly_trips_frame,
@@ -22,19 +25,18 @@ from .reports import revenue_report_frame
 CSV_OPTIONS = {"header": "true", "inferSchema": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def copy_files(spark: SparkSession, source: str, target: str, fmt: str) -> None:
-    """Copy a service's lake files to its own folder, keeping the originals."""
-    options = CSV_OPTIONS if fmt == "csv" else {}
-    data = spark.read.format(fmt).options(**options).load(source)
-    data.write.mode("overwrite").format(fmt).options(**({"header": "true"} if fmt == "csv" else {})).save(target)
-
-
 def build_service_table(
     spark: SparkSession, service: str, source: str, fmt: str, root: str
 ) -> DataFrame:
-    """Copy, name as an external table, then replace a table partitioned by pickup date."""
-    copied = f"{root}/{service}/files"
-    copy_files(spark, source, copied, fmt)
+    """Copy, name as an external table, then replace a table partitioned by pickup date.
+
+    Files are copied unchanged into a folder of this run, so readers of an
+    earlier run's table keep their files.
+    """
+    copied = f"{root}/{service}/files/{uuid.uuid4().hex}"
+    files = data_files(spark, source)
+    target = F.concat(F.lit(f"{copied}/"), F.substring_index("path", "/", -1))
+    copy_files(files.select(F.col("path").alias("source"), target.alias("target")))
     name = f"{service}_trips_external"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     options = CSV_OPTIONS if fmt == "csv" else {}

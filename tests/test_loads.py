@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import gzip
 import os
 
 import pytest
 
-from ridewise.functions.rides import with_validation
+from ridewise.functions.rides import MESSAGE_SCHEMA, valid_rides, with_validation
 from ridewise.schemas import header_of
 from ridewise.sources import landing
 from ridewise.streaming import rides
+from ridewise.streaming.sinks import message_stream
 
 TRIP = "B00001,2019-07-0{} 10:00:00,2019-07-01 10:10:00,1,2,,"
 
@@ -51,6 +54,50 @@ def test_catchup_stores_trips_of_late_files(spark, tmp_path):
     assert {(r.source_month, r["count"]) for r in trips.groupBy("source_month").count().collect()} == {("2019-07", 1), ("2019-06", 2)}
 
 
+def test_archives_and_checks_of_odd_files(spark, tmp_path):
+    root, header = tmp_path / "landing", header_of("fhv")
+    files = {  # made-up lines: a byte-order mark, carriage returns, no final line feed
+        "fhv/2019/07/fhv_tripdata_2019-07_001.csv": f"\ufeff{header}\r\n{TRIP.format(1)}\r\n\r\nbad",
+        "fhv/2019/08/fhv_tripdata_2019-08_001.csv": f"{TRIP.format(1)}\n{header}\n",
+        "fhv/notes.txt": "x",
+    }
+    for name, text in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode())
+    for _ in range(2):
+        archived = landing.archive_gzip(spark, str(root), str(tmp_path / "archive"))
+    assert {(r.file_name, r.period, r.lines) for r in archived.collect()} == {(n, n[4:11].replace("/", "-"), 4 if "07_" in n else 2) for n in files if n.endswith("csv")}
+    packed = {str(p.relative_to(tmp_path / "archive")): gzip.decompress(p.read_bytes()) for p in (tmp_path / "archive").rglob("*.gz")}
+    assert packed == {f"{name}.gz": text.encode() for name, text in files.items() if name.endswith("csv")}
+    checked = {r.file_name: tuple(r)[3:] for r in landing.file_check(spark, str(root)).collect()}
+    assert list(checked.values()) and checked == dict(
+        zip(files, [(True, True, 4, 1, 1, 1, 1), (True, False, 2, 0, 1, 1, 0), (False, False, 1, None, None, None, None)])
+    )
+
+
+def test_streams_agree_however_messages_are_batched(spark, small_dir, tmp_path):
+    table = spark.read.parquet(f"{small_dir}/ride_messages.parquet")
+    table.repartition(4).write.parquet(str(tmp_path / "m.parquet"))
+    batched = message_stream(spark, str(tmp_path), "m.parquet", max_files_per_trigger=1)
+    out = str(tmp_path / "out")
+    rides.pair_services(valid_rides(batched), f"{out}/p", f"{out}/pc")
+    rides.add_daily_revenue(batched, f"{out}/d", f"{out}/dc")
+    pairs = spark.read.parquet(f"{out}/p/pairs").drop("batch_id")
+    for found, whole in ((pairs, rides.service_ride_interval_join), (rides.read_daily_revenue(spark, f"{out}/d"), rides.vendor_daily_revenue)):
+        assert found.count() and sorted(map(tuple, found.collect())) == sorted(map(tuple, whole(spark, small_dir).collect()))
+
+
+def test_lateness_carries_over_batches(spark, tmp_path):
+    value = bytearray(b'{"vendorId":1,"passenger_count":1,"trip_distance":1.5,"payment_type":1,"total_amount":9}')
+    hours = [3, 1, 2, 5, 3, 4]  # of messages 0 to 5; those of 1:00 and 3:00 come more than an hour late
+    rows = [(None, value, "rides.yellow.json", 0, i, dt.datetime(2020, 1, 1, hour)) for i, hour in enumerate(hours)]
+    for i in range(0, 6, 2):
+        spark.createDataFrame(rows[i : i + 2], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "m.parquet"))
+        rides.count_on_time(message_stream(spark, str(tmp_path), "m.parquet"), str(tmp_path / "o"), str(tmp_path / "c"))
+    counts = spark.read.parquet(str(tmp_path / "o/counts"))
+    assert sorted(r.window_start.hour for r in counts.collect()) == [2, 3, 4, 5]
+
+
 @pytest.mark.parametrize(
     "value, reason",
     [
