@@ -7,8 +7,11 @@ import gzip
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridewise.functions.rides import MESSAGE_SCHEMA, valid_rides, with_validation
+from ridewise.operators.layout import footprint
+from ridewise.plans import reports
 from ridewise.schemas import header_of
 from ridewise.sources import landing
 from ridewise.streaming import rides
@@ -111,3 +114,16 @@ def test_lateness_carries_over_batches(spark, tmp_path):
 def test_only_strict_json_rides_are_valid(spark, value, reason):
     row = with_validation(spark.createDataFrame([(bytearray(value, "utf-8"),)], "value binary")).first()
     assert row.reason == reason
+
+
+def test_footprint_counts_data_files_only(spark, tmp_path):
+    spark.range(100).withColumn("k", F.col("id") % 3).repartition(2).write.partitionBy("k").parquet(str(tmp_path / "t"))
+    sizes = [p.stat().st_size for p in (tmp_path / "t").rglob("*.parquet")]
+    found = footprint(spark, str(tmp_path / "t")).first()
+    assert (found.file_count, found.total_bytes) == (len(sizes), sum(sizes)) and len(sizes) >= 3
+
+
+def test_report_replaces_the_table_at_a_chosen_path(spark, small_dir, tmp_path):
+    out = str(tmp_path / "revenue")
+    rows = [reports.hourly_zone_revenue(spark, small_dir, out=out).count() for _ in range(2)]
+    assert rows[0] == rows[1] == spark.read.parquet(out).count() > 0
