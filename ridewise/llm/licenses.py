@@ -62,6 +62,15 @@ class Template:
     span: int
 
 
+@dataclass
+class Run:
+    """``first`` and ``last``: places of the outermost words that match; ``held``: the template's words found."""
+
+    first: int
+    last: int
+    held: frozenset[int]
+
+
 @dataclass
 class Scanner:
     numbers: dict[bytes, int]
@@ -73,39 +82,55 @@ class Scanner:
     def notices(self, words: np.ndarray) -> dict[str, float]:
         """The labels of all notices among numbered ``words``, with their highest containment.
 
-        Where notices overlap, as the short form of one licence does with another's, those with the most words count.
+        A short form of one licence can match words of another's notice.  It is no notice of its own if a notice
+        that holds more words has all of its words in the same place.
         """
-        hits = []
-        most = np.zeros(len(words), np.int64)
+        near: dict[int, list[list[int]]] = {}
         for at in np.flatnonzero(self.in_prefix[words]).tolist():
             for number, place in self.prefixes[int(words[at])]:
                 template = self.templates[number]
-                near = words[max(0, at - template.span + 1) : at + template.span]
-                if len(template.words) - place < template.needed or len(near) < template.needed:
+                first, end = max(0, at - template.span + 1), min(at + template.span, len(words))
+                if len(template.words) - place < template.needed or end - first < template.needed:
                     continue
-                if (held := self.most_held(near.tolist(), template)) >= template.needed:
-                    hits.append((at, template.label, held, held / len(template.words)))
-                    around = most[max(0, at - template.span + 1) : at + template.span]
-                    np.maximum(around, held, out=around)
+                parts = near.setdefault(number, [])
+                if parts and first <= parts[-1][1]:
+                    parts[-1][1] = end
+                else:
+                    parts.append([first, end])
+        runs = [(run, self.templates[number]) for number, parts in near.items() for first, end in parts for run in self.runs(words[first:end].tolist(), first, self.templates[number])]
         found: dict[str, float] = {}
-        for at, label, held, share in hits:
-            if held == most[at]:
-                found[label] = max(found.get(label, 0), share)
+        over: dict[int, list[tuple[Run, Template]]] = {}
+        for run, template in sorted(runs, key=lambda x: -len(x[0].held)):
+            if any(len(run.held) < len(other.held) and run.last <= other.last and run.held.issubset(longer.words) for other, longer in over.get(run.first, [])):
+                continue
+            for at in range(run.first, run.last + 1):
+                over.setdefault(at, []).append((run, template))
+            found[template.label] = max(found.get(template.label, 0), len(run.held) / len(template.words))
         return found
 
     @staticmethod
-    def most_held(near: list[int], template: Template) -> int:
-        """The most distinct template words in any run of ``template.span`` words."""
-        own, held, most = set(template.words), {}, 0
-        for i, word in enumerate(near):
-            if i >= template.span and (old := near[i - template.span]) in own:
-                held[old] -= 1
-                if not held[old]:
-                    del held[old]
+    def runs(near: list[int], start: int, template: Template) -> list[Run]:
+        """Separate runs of at most ``template.span`` words that hold enough of the template, the fullest and shortest first.
+
+        ``start`` is the place of the first word of ``near``.
+        """
+        own, last, found = set(template.words), {}, []
+        for at, word in enumerate(near, start):
             if word in own:
-                held[word] = held.get(word, 0) + 1
-                most = max(most, len(held))
-        return most
+                last.pop(word, None)
+                last[word] = at  # in order of place
+                while last[oldest := next(iter(last))] <= at - template.span:
+                    del last[oldest]
+                if len(last) >= template.needed:
+                    found.append(Run(last[oldest], at, frozenset(last)))
+        taken: set[int] = set()
+        separate = []
+        for run in sorted(found, key=lambda r: (-len(r.held), r.last - r.first, r.first)):
+            places = range(run.first, run.last + 1)
+            if taken.isdisjoint(places):
+                taken.update(places)
+                separate.append(run)
+        return separate
 
     def __post_init__(self) -> None:
         self.in_prefix = np.zeros(len(self.numbers) + 1, bool)

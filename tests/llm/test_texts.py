@@ -137,6 +137,21 @@ def test_licences(spark):
     assert found[1].n_base == 0 and found[1].score == 1
 
 
+def test_notices_side_by_side(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    texts = [
+        f"Docs are licensed under CC BY 4.0. {bsd}",
+        f"{bsd}: none. Licensed under the GNU Lesser General Public License",
+        "Licensed under CC BY-NC 4.0. Docs: licensed under CC BY-SA 4.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        f"{bsd}. " * 3000 + "Licensed under CC BY-NC 4.0",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: set(r.labels.split(",")) for r in licenses.scan(frame, licenses.scanner(frame)).collect()}
+    assert {"bsd", "cc-by"} <= found[0]
+    assert [found[i] for i in range(1, 5)] == [{"bsd", "gpl", "lgpl"}, {"cc-by-nc", "cc-by-sa"}, {"gpl", "lgpl"}, {"bsd", "cc-by-nc"}]
+
+
 def test_notices_equal_brute_force(spark):
     words = "a b c d e f".split()
     draw = random.Random(4)
