@@ -1,8 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Each language has a model of order 4 over the characters of its words.  The
-n-grams of all languages share sorted arrays of hashes, so one binary search
-finds an n-gram's weights for every language.  A text gets the language with
+n-grams of all languages share sorted arrays, so one binary search finds an
+n-gram's weights for every language.  The arrays are keyed by the n-grams
+themselves, 16 bits a character, so they don't share weights at any corpus size.  A text gets the language with
 the lowest cross-entropy per character.  It is rejected when even that is
 higher than the model expects of a text of its length.
 
@@ -26,8 +27,6 @@ from pyspark.sql import functions as F
 from ridewise.llm.common import WordIds, chunks_of_texts, fold, kept, read_table, sums_by_length
 
 ORDER = 4
-#: Hashes have this many bits, which bounds the arrays at 2**20 entries an order.
-HASH_BITS = 20
 #: Words that a task remembers before it starts anew.
 WORDS_KEPT = 400_000
 PAD, END = "\x01", "\x02"
@@ -37,7 +36,7 @@ LETTERS_ONLY = bytes(c | 0x20 if chr(c).isalpha() and c < 128 else c if c >= 128
 
 @dataclass
 class LanguageModels:
-    """``grams[n]`` and ``contexts[n]``: sorted hashes and a column of weights per language."""
+    """``grams[n]`` and ``contexts[n]``: sorted n-grams and a column of weights per language."""
 
     languages: list[str]
     grams: dict[int, tuple[np.ndarray, np.ndarray]]
@@ -50,27 +49,22 @@ def _character_codes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each word's 4-grams as 64-bit numbers, 16 bits a character, and how many it has (letters and an end)."""
     texts = [w.decode() if w.isascii() else "".join(c for c in w.decode("utf-8", "ignore").lower() if c.isalpha()) for w in words]
     line = np.frombuffer("".join(PAD * 3 + t + END if t else "" for t in texts).encode("utf-32-le", "replace"), np.uint32)
-    c = (line & 0xFFFF).astype(np.uint64)
+    c = np.where(line > 0xFFFF, 0xD800 | line & 0x7FF, line).astype(np.uint64)  # rare letters beyond 16 bits share codes that no letter has
     code = c.copy()
     for back in range(1, ORDER):
         code[back:] |= c[:-back] << np.uint64(16 * back)
     return code[c != 1], np.array([len(t) + 1 if t else 0 for t in texts], np.int64)
 
 
-def _hashes(codes: np.ndarray) -> np.ndarray:
-    mixed = (codes ^ (codes >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-
-
 def _last(codes: np.ndarray, n: int) -> np.ndarray:
     return codes if n == ORDER else codes & np.uint64((1 << 16 * n) - 1)
 
 
-def _weights(table: tuple[np.ndarray, np.ndarray], hashes: np.ndarray, absent: float) -> np.ndarray:
+def _weights(table: tuple[np.ndarray, np.ndarray], codes: np.ndarray, absent: float) -> np.ndarray:
     keys, values = table
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
     found = values[at]
-    found[keys[at] != hashes] = absent
+    found[keys[at] != codes] = absent
     return found
 
 
@@ -79,7 +73,7 @@ def log_probabilities(models: LanguageModels, codes: np.ndarray) -> np.ndarray:
     p: np.ndarray | float = 2.0**-16
     for n in range(1, ORDER + 1):
         own = _last(codes, n)
-        p = _weights(models.grams[n], _hashes(own), 0.0) + _weights(models.contexts[n], _hashes(own >> np.uint64(16)), 1.0) * p
+        p = _weights(models.grams[n], own, 0.0) + _weights(models.contexts[n], own >> np.uint64(16), 1.0) * p
     return np.log(np.maximum(p, 1e-12))
 
 
@@ -109,11 +103,6 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush(language)
 
 
-def _with_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        yield rows.assign(gram=_hashes(rows.gram.to_numpy(np.int64).view(np.uint64)).astype(np.int64))
-
-
 def _levels(counted: DataFrame) -> DataFrame:
     """Interpolation weights of every order, from 4-gram counts.
 
@@ -151,22 +140,16 @@ def learn(texts: DataFrame, language: str = "lang", text: str = "text") -> Langu
     """Learn a model for each language of ``texts`` from all of its rows."""
     known = texts.select(F.col(language).alias("language"), F.col(text).cast("binary").alias("text")).dropna()
     counted = kept(known.mapInArrow(_gram_counts, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    rows = (
-        _levels(counted)
-        .mapInPandas(_with_hashes, "order int, is_context boolean, language string, gram long, weight double")
-        .groupBy("order", "is_context", "language", "gram")
-        .agg(F.least(F.sum("weight"), F.lit(1.0)).cast("float").alias("weight"))
-        .toPandas()
-    )
-    languages = sorted(rows.language.unique())
+    languages = sorted(row[0] for row in counted.select("language").distinct().collect())
     models = LanguageModels(languages, {}, {})
     if not languages:
         return models
-    column = rows.language.map({x: i for i, x in enumerate(languages)})
+    column = F.array_position(F.lit(languages), F.col("language")).cast("int") - 1
+    rows = _levels(counted).select("order", "is_context", column.alias("column"), "gram", F.col("weight").cast("float")).toPandas()
     for (n, is_context), own in rows.groupby(["order", "is_context"]):
-        keys, at = np.unique(own.gram.to_numpy(np.int32), return_inverse=True)
+        keys, at = np.unique(own.gram.to_numpy(np.int64).view(np.uint64), return_inverse=True)
         values = np.full((len(keys), len(languages)), 1.0 if is_context else 0.0, np.float32)
-        values[at, column[own.index]] = own.weight
+        values[at, own.column] = own.weight
         (models.contexts if is_context else models.grams)[int(n)] = (keys, values)
     _calibrate(models, counted)
     return models

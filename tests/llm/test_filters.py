@@ -52,6 +52,15 @@ def test_kneser_ney_probabilities_sum_to_one(spark):
     assert p[known].sum() == pytest.approx(1, abs=0.05) and p[known].min() > 100 * p[ord("q")]
 
 
+def test_probabilities_with_a_large_alphabet(spark):
+    draw = np.random.default_rng(3)
+    letters = draw.integers(0x4E00, 0x9F00, (200_000, 2)).tolist()
+    text = " ".join(chr(a) + chr(b) for a, b in letters) + " \U00020001\U0002a6d0"
+    models = language_id.learn(spark.createDataFrame([(text, "x")], "text string, lang string"))
+    codes = np.array([1 << 48 | 1 << 32 | letters[0][0] << 16 | c for c in range(1 << 16)], np.uint64)
+    assert np.exp(language_id.log_probabilities(models, codes)).sum() == pytest.approx(1, abs=0.05)
+
+
 def test_quality_ranks_unseen_texts(spark):
     good = [(i, _text(LANGUAGES["xa"], 40, i).capitalize() + ".", 1) for i in range(60)]
     bad = [(100 + i, _text(LANGUAGES["xa"], 40, i).replace(" ", " | ") + "$$", 0) for i in range(20)]
