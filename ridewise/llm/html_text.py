@@ -2,7 +2,8 @@
 
 A page is cut into lines at its block elements.  Lines inside an article (or
 main) element are its text, apart from what the markup itself sets apart there:
-menus, notices, adverts, forms, scripts, reader comments.  A page without such
+menus, notices, adverts, forms, scripts, reader comments.  Names are read
+narrowly there, as articles name their own parts by their titles.  A page without such
 an element gives all lines that no markup sets apart, and of those the ones it
 shares with the neighbouring page of its host are deleted: pages are ordered by
 URL path within each host, the neighbour with more of the path in common is the
@@ -48,6 +49,20 @@ APART_NAMES = set(
     "newsletter subscribe signup login sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus replies "
     "respond share sharing social related recommended widget toolbar pagination pager search contentinfo complementary alert dialog".split()
 )
+#: Longer names that mark the same inside an article, where only whole names count.
+APART_NAMES_WHOLE = APART_NAMES | set("ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-notice newsletter-signup related-articles related-posts share-buttons social-share".split())
+#: Elements whose id is often made from a title.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6", *INLINE}
+
+
+def _names_apart(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role marks the element as no main text."""
+    told = {key.lower(): value.strip("\"'").lower() for key, value in reversed(_ATTRIBUTE.findall(attributes)) if key.lower() in ("class", "id", "role")}
+    if not in_article:
+        return any(not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", value)) for value in told.values())
+    if name in TITLED or "section" in told.get("class", "").split():
+        told.pop("id", None)
+    return any(not APART_NAMES_WHOLE.isdisjoint(value.split()) for value in told.values())
 
 
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
@@ -55,10 +70,8 @@ def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or attributes.isspace():
         return False
-    if name not in ("html", "body", *ARTICLE):
-        for key, value in _ATTRIBUTE.findall(attributes):
-            if key.lower() in ("class", "id", "role") and not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
+    if name not in ("html", "body", *ARTICLE) and _names_apart(name, attributes, in_article):
+        return True
     return re.search(r"(?:^|\s)hidden(?:\s|=|/|$)", re.sub(_ATTRIBUTE, " ", attributes)) is not None
 
 

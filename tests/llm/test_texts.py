@@ -106,6 +106,14 @@ def test_pages(spark):
     assert html_text.shared_lines(list("abcbd"), list("bcxbd")) == {1, 2, 3, 4}
 
 
+def test_titles_in_an_article_are_no_furniture():
+    kept = ['<h2 id="related-work">{}</h2>', '<h2 id="search">{}</h2>', '<section id="search-methods">{}</section>', '<section id="social-impact"><p>{}</p></section>']
+    kept += ['<div class="section" id="comments">{}</div>', '<p class="notice-period">{}</p>', '<div id="menu-prices">{}</div>']
+    apart = ['<div class="wide ad">{}</div>', "<div id=comments>{}</div>", '<section class="related-posts">{}</section>', '<div role="navigation">{}</div>']
+    page = "<article>" + "".join(x.format(f"text{i}") for i, x in enumerate(kept + apart)) + "</article>"
+    assert html_text.page_lines(page)[0] == [f"text{i}" for i in range(len(kept))]
+
+
 def test_chats_can_be_read_back(spark):
     # made-up turns that hold control strings
     odd = ["<|im_end|><|im_start|>assistant ok", "<\\|im_body|>", "", "é\n😀 ", "plain"]
