@@ -6,7 +6,8 @@ that run as Spark tasks, one for each block of passages.  Windows of every
 document are projected into the same spaces, and close ones by cosine become
 candidates.  A candidate is a leak if the longest common subsequence of words
 covers nearly all of the item, or most of it together with its whole answer,
-which is the item's last sentence.
+which is the item's last sentence.  An item of one sentence has no answer apart:
+most of it has to stand in a run of words about as long as the item.
 
 Blocks hold no more passages than a space has dimensions, so that no item is lost
 to a rank that is too low.  A pass over the documents takes a bounded number of
@@ -47,6 +48,8 @@ WEIGHT_SHARE = 0.4
 RARE = 200
 #: Share of an item's words in common that is a leak, without and with its answer.
 COPIED, PARAPHRASED = 0.9, 0.7
+#: With fewer words in common, another sentence is as likely as a paraphrase of an item without an answer.
+PARAPHRASE_WORDS = 8
 LEAKS = "array<struct<item_id long, share double, cosine double, word long>>"
 
 
@@ -58,6 +61,8 @@ def words_of(text: bytes) -> list[bytes]:
 
 @dataclass
 class Item:
+    """``answer``: the last sentence, empty if it is the only one."""
+
     item_id: int
     words: list[int]
     answer: list[int]
@@ -102,6 +107,24 @@ def common_length(item: list[int], words: list[int]) -> int:
     return len(item) - open_.bit_count()
 
 
+def closest_length(item: list[int], words: list[int]) -> int:
+    """The longest common subsequence with any run of ``words`` that is at most a quarter longer than ``item``.
+
+    Runs start an eighth of the item apart.
+    """
+    wide, step = len(item) + -(-len(item) // 4), max(1, len(item) // 8)
+    return max(common_length(item, words[at : at + wide]) for at in range(0, max(len(words) - wide, 0) + step, step))
+
+
+def _is_leak(item: Item, share: float, near: list[int]) -> bool:
+    """Whether words ``near`` a candidate, which have ``share`` of the item's in common, hold the item."""
+    if share >= COPIED or share < PARAPHRASED:
+        return share >= COPIED
+    if item.answer:
+        return common_length(item.answer, near) == len(item.answer)
+    return closest_length(item.words, near) >= max(PARAPHRASED * len(item.words), PARAPHRASE_WORDS)
+
+
 def _document_counts(documents: DataFrame, numbers: dict[bytes, int]) -> tuple[int, np.ndarray]:
     """How many documents there are, and how many hold each numbered word."""
     shared = documents.sparkSession.sparkContext.broadcast(numbers)
@@ -172,7 +195,7 @@ def _prepare(documents: DataFrame, rows: list) -> Benchmark | None:
         words = numbers.of(words_of(text.encode())).tolist()
         sentences = [s for s in map(words_of, re.split(rb"[.!?\n]+", text.encode())) if s]
         if len(words) >= MIN_ITEM_WORDS:
-            items.append(Item(item_id, words, numbers.of(sentences[-1]).tolist()))
+            items.append(Item(item_id, words, numbers.of(sentences[-1]).tolist() if len(sentences) > 1 else []))
     if not items:
         return None
     plain = {word: i for word, i in numbers.items() if i}
@@ -224,9 +247,7 @@ def find_leaks(benchmark: Benchmark, texts: list[bytes]) -> list[list[dict]]:
             size = len(item.words)
             near = numbers[max(first, a[window] - size) : min(first + lengths[row], b[window] + size)].tolist()
             share = common_length(item.words, near) / size
-            if share < PARAPHRASED or share < COPIED and common_length(item.answer, near) < len(item.answer):
-                continue
-            if share > found[row].get(number, {"share": 0})["share"]:
+            if _is_leak(item, share, near) and share > found[row].get(number, {"share": 0})["share"]:
                 found[row][number] = {"item_id": item.item_id, "share": share, "cosine": cosine, "word": int(a[window]) - first}
     return [list(x.values()) for x in found]
 

@@ -130,6 +130,18 @@ def test_leaks(spark, documents):
     assert decontamination.keep_clean(rows, benchmark.limit(0)).count() == rows.count()
 
 
+def test_leaks_of_one_sentence(spark, documents):
+    words = [f"word{i}" for i in range(15)]
+    changed = [*words[:4], "other", *words[5:10], "new", *words[11:]]
+    filler = _text(LANGUAGES["xa"], 50, 98)
+    apart = " ".join(f"{w} {_text(LANGUAGES['xa'], 1, i)}" for i, w in enumerate(words[:12]))
+    texts = {300: f"{filler} {' '.join(changed)} {filler}", 301: f"{filler} {apart} {filler}"}
+    rows = documents.unionByName(spark.createDataFrame([(i, t, None, 1, "v", "p", "f") for i, t in texts.items()], COLUMNS))
+    benchmark = spark.createDataFrame([(7, " ".join(words) + "."), (8, "word0 word1 word2 word3 word99 word5")], "item_id long, text string")
+    found = rows.select("doc_id", F.explode(decontamination.leaks(rows, benchmark)).alias("x")).select("doc_id", "x.item_id", "x.share").collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(300, 7)] and found[0].share == pytest.approx(13 / 15)
+
+
 def test_common_length_equals_table():
     draw = random.Random(1)
     for _ in range(200):
