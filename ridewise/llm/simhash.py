@@ -13,8 +13,8 @@ bound would justify broadcasting them.  A shard that is still large is dealt
 again by the bits that its fingerprints don't share.
 
 Defined results: a null or blank text has fingerprint zero and is linked like
-any other.  A text shorter than a shingle is one shingle.  Rows that share an id
-are one document.  A null id takes part, but can't name a group.
+any other.  A text shorter than a shingle is one shingle.  Rows may share an id:
+each is grouped by its own text.  A null id takes part, but can't name a group.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewise.llm.common import kept, read_table
+from ridewise.llm.common import free_name, kept, read_table
 from ridewise.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -181,15 +181,26 @@ def near_links(values: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
         rows = rows.join(large, "shard", "left_semi").select("shard", "value", "rest")
 
 
+def _row_key() -> Column:
+    """What tells rows apart, in the order in which they are preferred: id, nulls last, then text."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+
+
+def _grouped(documents: DataFrame, size: int, radius: int) -> DataFrame:
+    """(row, value, first) of each row: its key, its fingerprint and the key of its group's first row."""
+    prints = kept(documents.select(_row_key().alias("row"), fingerprint(F.col("text"), size).alias("value")))
+    first = kept(prints.groupBy("value").agg(F.min("row").alias("row")))
+    roots = components(near_links(first.select("value"), radius))
+    placed = first.join(roots, first.value == roots.node, "left").select("value", "row", F.coalesce("root", "value").alias("root"))
+    named = placed.groupBy("root").agg(F.min("row").alias("first"))
+    group = kept(placed.select("value", "root").join(named, "root").select("value", "first"))
+    return prints.join(group, "value").select("row", "value", "first")
+
+
 def groups(documents: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id) of each row; component_id is the smallest id of its group."""
-    prints = kept(documents.select("doc_id", fingerprint(F.col("text"), size).alias("value")))
-    first = kept(prints.groupBy("value").agg(F.min("doc_id").alias("doc_id")))
-    roots = components(near_links(first.select("value"), radius))
-    placed = first.join(roots, first.value == roots.node, "left").select("value", "doc_id", F.coalesce("root", "value").alias("root"))
-    named = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    group = kept(placed.select("value", "root").join(named, "root").select("value", "component_id"))
-    return prints.join(group, "value").select("doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id")
+    found = _grouped(documents, size, radius)
+    return found.select("row.doc_id", F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +209,14 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id stays."""
-    copies = groups(documents, size, radius).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """The documents without near copies: of each group, one row with the smallest id stays."""
+    found = _grouped(documents, size, radius)
+    key = free_name(documents, "row")
+    keyed = documents.withColumn(key, _row_key())
+    copies = found.where("row <> first").select(F.col("row").alias(key))
+    rows = keyed.join(copies, key, "left_anti")
+    repeated = kept(found.where("row = first").groupBy(F.col("row").alias(key)).count().where("count > 1").select(key))
+    if repeated.take(1):
+        once = rows.join(repeated, key, "left_semi").dropDuplicates([key])
+        rows = rows.join(repeated, key, "left_anti").unionByName(once)
+    return rows.select(documents.columns)

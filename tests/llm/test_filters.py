@@ -112,6 +112,14 @@ def test_near_copies(spark, documents):
     assert simhash.simhash(b"A b\t C") == expected  # one shingle: its hash is the fingerprint
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other = (_text(LANGUAGES[x], 40, 1) for x in LANGUAGES)
+    rows = [(1, one), (2, other), (2, one), (3, other), (3, other), (None, one), (4, None), (4, None), (None, "alone")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each_group(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, other), (4, None), (None, "alone")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (200, None)], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(1, 61)}
