@@ -1,9 +1,11 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The model reads a text word by word.  Its output is factored by class: a softmax
-over classes depends on the state, and a word's share of its class on the
-corpus.  The most frequent words are classes of their own; all others share
-classes by their last letters.
+The model reads a text word by word.  Its output is factored by class: one softmax
+over classes and one over the members of the word's class, both of which depend on
+the state.  The most frequent words are classes of their own; all others share
+classes by their last letters.  The frequent words of a class are members of their
+own.  Words too rare to learn a vector for share a class's other members by hash,
+and split their member's probability by their counts in the corpus.
 
 Word counts come from all training documents.  The network is trained on all of
 them too, by truncated backpropagation: tasks train copies on their own rows, and
@@ -33,6 +35,12 @@ from ridewise.llm.common import WordIds, chunks_of_texts, fold, kept, read_table
 #: Words with a class of their own, and classes for all others.
 FREQUENT, SHARED = 64, 32
 CLASSES = FREQUENT + SHARED
+#: Members of a shared class, and how many of them are a single word.
+MEMBERS, SINGLE = 64, 48
+#: Numbers that the network reads: the words with a class of their own, then the members of each shared class.
+CELLS = FREQUENT + SHARED * MEMBERS
+#: The most frequent words, which may be members of their own.
+RANKED = 4096
 HIDDEN = 24
 #: Steps that errors are carried back, and texts trained side by side.
 BACK, LANES = 12, 192
@@ -56,17 +64,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GatedNetwork:
-    """A GRU over class numbers with a softmax over the next class.
+    """A GRU over cells with a softmax over the next class and one over its members.
 
-    ``inputs`` holds the gates' input for each class, so that no embedding has to be multiplied.
+    ``inputs`` holds the gates' input for each cell, so that no embedding has to be multiplied.
     """
 
-    shapes = {"inputs": (CLASSES, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN), "output": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+    shapes = {
+        "inputs": (CELLS, 3 * HIDDEN),
+        "recurrent": (HIDDEN, 3 * HIDDEN),
+        "output": (HIDDEN, CLASSES),
+        "bias": (CLASSES,),
+        "members": (SHARED, HIDDEN, MEMBERS),
+        "member_bias": (SHARED, MEMBERS),
+    }
 
     def __init__(self, weights: np.ndarray | None = None):
         if weights is None:
             draw = np.random.default_rng(5)
-            parts = [draw.standard_normal(shape) * (0.0 if name == "bias" else 0.15) for name, shape in self.shapes.items()]
+            parts = [draw.standard_normal(shape) * (0.0 if name.endswith("bias") else 0.15) for name, shape in self.shapes.items()]
             weights = np.concatenate([p.ravel() for p in parts])
         self.weights = weights.astype(np.float32)
         at = 0
@@ -91,25 +106,38 @@ class GatedNetwork:
         found += self.bias
         return np.minimum(found, 60, out=found)
 
-    def train(self, classes: np.ndarray, rate: float = 0.01) -> None:
-        """One pass over ``classes``, texts in a row with their end tokens."""
-        lanes = min(LANES, max(1, len(classes) // BACK))
-        length = len(classes) // lanes
+    def member_scores(self, states: np.ndarray, told: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each shared class in ``told``: its number, its rows, their members, and the members' scores."""
+        rows = np.flatnonzero(told >= FREQUENT)
+        number, member = np.divmod(told[rows] - FREQUENT, MEMBERS)
+        order = np.argsort(number, kind="stable")
+        ends = np.cumsum(np.bincount(number, minlength=SHARED)).tolist()
+        for i, (a, b) in enumerate(zip([0, *ends], ends)):
+            if a < b:
+                own = order[a:b]
+                scores = states[rows[own]] @ self.members[i]
+                scores += self.member_bias[i]
+                yield i, rows[own], member[own], np.minimum(scores, 60, out=scores)
+
+    def train(self, cells: np.ndarray, rate: float = 0.01) -> None:
+        """One pass over ``cells``, texts in a row with their end tokens."""
+        lanes = min(LANES, max(1, len(cells) // BACK))
+        length = len(cells) // lanes
         if not length:
             return
-        told = classes[: lanes * length].reshape(lanes, length).T
+        told = cells[: lanes * length].reshape(lanes, length).T
         read = np.vstack([np.zeros((1, lanes), told.dtype), told[:-1]])
         state = np.zeros((lanes, HIDDEN), np.float32)
         for at in range(0, length, BACK):
             state = self._window(read[at : at + BACK], told[at : at + BACK], state, rate)
-        if rest := len(classes) - lanes * length:
-            self._window(np.r_[0, classes[-rest:-1]][:, None], classes[-rest:, None], np.zeros((1, HIDDEN), np.float32), rate)
+        if rest := len(cells) - lanes * length:
+            self._window(np.r_[0, cells[-rest:-1]][:, None], cells[-rest:, None], np.zeros((1, HIDDEN), np.float32), rate)
 
     def _window(self, read: np.ndarray, told: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         steps, lanes = read.shape
         past, kept_, states = [], [], []
         for x in read:
-            state = state * (x != 0)[:, None]  # class 0 is the end: the next text starts afresh
+            state = state * (x != 0)[:, None]  # cell 0 is the end: the next text starts afresh
             past.append(state)
             state, *inner = self.step(x, state)
             kept_.append(inner)
@@ -118,9 +146,17 @@ class GatedNetwork:
         error = self.scores(every)
         np.exp(error, out=error)
         error *= 1 / (len(error) * error.sum(axis=1, keepdims=True))
-        error[np.arange(len(error)), told.ravel()] -= 1 / len(error)
+        error[np.arange(len(error)), _class_of(told.ravel())] -= 1 / len(error)
         slope = {"output": every.T @ error, "bias": error.sum(axis=0), "recurrent": np.zeros_like(self.recurrent)}
-        above = (error @ self.output.T).reshape(steps, lanes, HIDDEN)
+        above = error @ self.output.T
+        slope["members"], slope["member_bias"] = np.zeros_like(self.members), np.zeros_like(self.member_bias)
+        for i, rows, member, wrong in self.member_scores(every, told.ravel()):
+            np.exp(wrong, out=wrong)
+            wrong *= 1 / (len(every) * wrong.sum(axis=1, keepdims=True))
+            wrong[np.arange(len(rows)), member] -= 1 / len(every)
+            slope["members"][i], slope["member_bias"][i] = every[rows].T @ wrong, wrong.sum(axis=0)
+            above[rows] += wrong @ self.members[i].T
+        above = above.reshape(steps, lanes, HIDDEN)
         given = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
         back = np.zeros((lanes, HIDDEN), np.float32)
         for t in range(steps - 1, -1, -1):
@@ -152,7 +188,7 @@ class GatedNetwork:
         self.weights -= rate * mean / (1 - 0.9**self.updates) / scale
 
     def log_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log-probability of each text's classes; all texts are read side by side."""
+        """Natural log-probability of each text's cells; all texts are read side by side."""
         lengths = np.array([len(t) for t in texts])
         order = np.argsort(-lengths, kind="stable")
         starts = np.cumsum(lengths) - lengths
@@ -169,28 +205,48 @@ class GatedNetwork:
                 told.append(read)
                 lanes.append(np.arange(active))
                 t += 1
-            scores = self.scores(np.concatenate(states))
-            found = scores[np.arange(len(scores)), np.concatenate(told)]
+            passed, cells = np.concatenate(states), np.concatenate(told)
+            scores = self.scores(passed)
+            found = scores[np.arange(len(scores)), _class_of(cells)]
             found = found - np.log(np.exp(scores, out=scores).sum(axis=1))
+            for _, rows, member, scores in self.member_scores(passed, cells):
+                found[rows] += scores[np.arange(len(rows)), member] - np.log(np.exp(scores).sum(axis=1))
             total[: len(lanes[0])] += np.bincount(np.concatenate(lanes), found, len(lanes[0]))
         out = np.empty(len(texts))
         out[order] = total
         return out
 
 
-def _shared_class(word: bytes) -> int:
-    return FREQUENT + zlib.crc32(word[-2:]) % SHARED
+def _class_of(cells: np.ndarray) -> np.ndarray:
+    return np.where(cells < FREQUENT, cells, FREQUENT + (cells - FREQUENT) // MEMBERS)
+
+
+def _shared_cell(word: bytes) -> int:
+    """The cell of a rare word: a class by its last letters, and a member by all of them."""
+    return FREQUENT + zlib.crc32(word[-2:]) % SHARED * MEMBERS + SINGLE + (zlib.crc32(word) >> 16) % (MEMBERS - SINGLE)
+
+
+def _own_cells(words: list[bytes]) -> dict[bytes, int]:
+    """Cells of their own for ``words``, the most frequent first, as long as their classes have room."""
+    cells = {word: i for i, word in enumerate(words[:FREQUENT])}
+    members: Counter[int] = Counter()
+    for word in words[FREQUENT:]:
+        first = _shared_cell(word) - (_shared_cell(word) - FREQUENT) % MEMBERS
+        if members[first] < SINGLE:
+            cells[word] = first + members[first]
+            members[first] += 1
+    return cells
 
 
 @dataclass
 class LanguageModel:
-    """``frequent``: class by word.  ``class_total`` and ``class_words``: tokens and distinct words of each class."""
+    """``frequent``: cell by word.  ``cell_total`` and ``cell_words``: tokens and distinct words of each cell that words share."""
 
     tokens: int
     distinct: int
     frequent: dict[bytes, int]
-    class_total: np.ndarray
-    class_words: np.ndarray
+    cell_total: np.ndarray
+    cell_words: np.ndarray
     weights: np.ndarray | None = None
 
 
@@ -199,7 +255,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def found() -> pa.RecordBatch:
         words = list(counts)
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(map(_shared_class, words), pa.int32()), pa.array(counts.values(), pa.int64())], ["word", "class", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(map(_shared_cell, words), pa.int32()), pa.array(counts.values(), pa.int64())], ["word", "cell", "n"])
 
     for batch in batches:
         for text in batch.column(0).to_pylist():
@@ -216,10 +272,10 @@ def _trained(texts: DataFrame, model: LanguageModel) -> np.ndarray | None:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        network, tokens, classes = GatedNetwork(own.weights), 0, _Classes(own)
+        network, tokens, cells = GatedNetwork(own.weights), 0, _Cells(own)
         for batch in batches:
             for some in chunks_of_texts(batch.column(0).to_pylist()):
-                told = np.concatenate([classes.of(words_of(t)) for t in some])
+                told = np.concatenate([cells.of(words_of(t)) for t in some])
                 network.train(told)
                 tokens += len(told)
         if tokens:
@@ -230,25 +286,25 @@ def _trained(texts: DataFrame, model: LanguageModel) -> np.ndarray | None:
     return found.sort_values("at").weight.to_numpy() if len(found) else model.weights
 
 
-class _Classes:
-    """Classes of words, remembered by word."""
+class _Cells:
+    """Cells of words, remembered by word."""
 
     def __init__(self, model: LanguageModel):
-        self.frequent, self.ids, self.classes = model.frequent, WordIds(), np.zeros(0, np.int64)
+        self.frequent, self.ids, self.cells = model.frequent, WordIds(), np.zeros(0, np.int64)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         if len(self.ids) > WORDS_KEPT:
-            self.ids, self.classes = WordIds(), self.classes[:0]
+            self.ids, self.cells = WordIds(), self.cells[:0]
         seen = self.ids.of(words)
-        if len(self.ids) > len(self.classes):
+        if len(self.ids) > len(self.cells):
             size = 2 * len(self.ids)
             grown = np.full(size, -1, np.int64)
-            grown[: len(self.classes)] = self.classes
-            self.classes = grown
-        found = self.classes[seen]
+            grown[: len(self.cells)] = self.cells
+            self.cells = grown
+        found = self.cells[seen]
         for i in np.flatnonzero(found < 0).tolist():
             word = words[i]
-            found[i] = self.classes[seen[i]] = self.frequent[word] if word in self.frequent else _shared_class(word)
+            found[i] = self.cells[seen[i]] = self.frequent[word] if word in self.frequent else _shared_cell(word)
         return found
 
 
@@ -256,16 +312,18 @@ def learn(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of ``texts`` (doc_id, text), and the counts (word, n) of all their words."""
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) / 10_000
     rows = texts.select(F.col("text").cast("binary").alias("text"), spread.alias("spread"))
-    counts = kept(rows.select("text").mapInArrow(_count_words, "word binary, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n")))
-    top = [bytes(r.word) for r in counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()]
-    frequent = {word: i for i, word in enumerate([END, *top])}
-    own = counts.withColumn("class", F.when(F.col("word").isin([F.lit(w) for w in frequent]), -1).otherwise(F.col("class")))
-    model = LanguageModel(0, 0, frequent, np.zeros(CLASSES), np.zeros(CLASSES))
-    for row in own.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+    counts = kept(rows.select("text").mapInArrow(_count_words, "word binary, cell int, n long").groupBy("word", "cell").agg(F.sum("n").alias("n")))
+    is_end = F.col("word") == F.lit(END)
+    top = counts.where(is_end).collect() + counts.where(~is_end).orderBy(F.desc("n"), "word").limit(RANKED).collect()
+    model = LanguageModel(0, 0, _own_cells([END, *(bytes(r.word) for r in top if r.word != END)]), np.zeros(CELLS), np.zeros(CELLS))
+    for row in counts.groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         model.tokens += row.n
         model.distinct += row.words
-        if row["class"] >= 0:
-            model.class_total[row["class"]], model.class_words[row["class"]] = row.n, row.words
+        model.cell_total[row.cell], model.cell_words[row.cell] = row.n, row.words
+    for row in top:
+        if bytes(row.word) in model.frequent:
+            model.cell_total[row.cell] -= row.n
+            model.cell_words[row.cell] -= 1
     for low, high in zip((0, *PASSES), PASSES):
         model.weights = _trained(rows.where((F.col("spread") >= low) & (F.col("spread") < high)).select("text"), model)
     return model, counts.select("word", "n")
@@ -307,10 +365,11 @@ def scored(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         n = known["n"].to_numpy()
         seen = [ids.of(words_of(t or b"")) for t in texts["text"].to_pylist()]
         n = np.concatenate([n, np.zeros(len(ids) - len(n), np.int64)])
-        classes = np.fromiter((own.frequent[w] if w in own.frequent else _shared_class(w) for w in ids), np.int64, len(ids))
+        cells = np.fromiter((own.frequent[w] if w in own.frequent else _shared_cell(w) for w in ids), np.int64, len(ids))
         base = np.log10((n + 0.5) / (own.tokens + 0.5 * (own.distinct + 1)))
-        share = np.where(classes < FREQUENT, 0.0, np.log10((n + 0.5) / (own.class_total[classes] + 0.5 * (own.class_words[classes] + 1))))
-        likelihood = network.log_likelihood([classes[s] for s in seen]) / np.log(10)
+        alone = (cells < FREQUENT) | ((cells - FREQUENT) % MEMBERS < SINGLE)
+        share = np.where(alone, 0.0, np.log10((n + 0.5) / (own.cell_total[cells] + 0.5 * (own.cell_words[cells] + 1))))
+        likelihood = network.log_likelihood([cells[s] for s in seen]) / np.log(10)
         return pa.table(
             {
                 "doc_id": texts["doc_id"],

@@ -62,6 +62,19 @@ def test_network_slopes_and_learning():
     assert network.log_likelihood(texts) == pytest.approx([network.log_likelihood([t])[0] for t in texts], rel=1e-4)
 
 
+def test_words_of_one_class_depend_on_the_words_before():
+    words = recurrent_lm._own_cells([b"\n", *(b"w%d" % i for i in range(63)), b"cat", b"hat", b"sat", b"mat"])
+    cat, hat, sat, mat = (words[w] for w in (b"cat", b"hat", b"sat", b"mat"))
+    assert len(set(recurrent_lm._class_of(np.array([cat, hat, sat, mat])))) == 1
+    draw = np.random.default_rng(1)
+    told = np.array([[0, cat, sat], [0, hat, mat]])[draw.integers(0, 2, 4000)].ravel()
+    network = recurrent_lm.GatedNetwork()
+    for _ in range(40):
+        network.train(told)
+    right, swapped = network.log_likelihood([np.array([cat, sat, 0]), np.array([cat, mat, 0])])
+    assert right > -1.5 and right > swapped + 2
+
+
 def test_spot_signatures(spark):
     texts = ["The quick brown fox and the lazy old dog", "the QUICK, brown fox and the lazy old cat!", None, "", "zzz", "the " * 30_000]
     frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string").withColumn("s", spot_signatures.signatures(F.col("text")))
