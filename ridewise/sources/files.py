@@ -26,6 +26,12 @@ def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in local_path(path) else (fs.LocalFileSystem(), local_path(path))
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """A file that can be read from any byte on."""
+    system, path = _opened(path)
+    return system.open_input_file(path)
+
+
 @contextmanager
 def replacing(path: str, compression: str | None = None) -> Iterator[pa.NativeFile]:
     """A stream to write ``path`` with; the file appears whole at the end, or not at all.
