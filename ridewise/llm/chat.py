@@ -13,19 +13,19 @@ conversation is one row of output, so its length is bounded by what a row holds.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-VOCABULARY = "byte_bpe_50k.json"
+from ridewise.llm.byte_bpe import byte_encoder, read_definition
+
 START, BODY, END = "<|im_start|>", "<|im_body|>", "<|im_end|>"
 LEARNT_ROLE = "assistant"
+SLICE_ROWS = 256  # conversations that a task unpacks at a time
 _CONTROL = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
 
@@ -43,46 +43,47 @@ class ChatFormat:
     """Formats and reads conversations with a vocabulary in the JSON format of the ``tokenizers`` library."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        size = self.tokenizer.get_vocab_size()
-        self.reserved = {START: size, BODY: size + 1, END: size + 2}
+        self.encoder = byte_encoder(definition)
+        self.reserved = {START: self.encoder.size, BODY: self.encoder.size + 1, END: self.encoder.size + 2}
         self.strings = {i: s for s, i in self.reserved.items()}
 
-    def assemble(self, conversations: list[list[tuple[str, str]]]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(ids, loss mask) of each conversation, a list of (role, text)."""
-        segments = [escape(x or "") for turns in conversations for turn in turns for x in turn]
-        encoded = iter(self.tokenizer.encode_batch_fast(segments, add_special_tokens=False))
-        out = []
-        for turns in conversations:
-            ids: list[int] = []
-            steps: list[tuple[int, int]] = []
-            for role, _ in turns:
-                ids += [self.reserved[START], *next(encoded).ids, self.reserved[BODY]]
-                steps.append((len(ids), role == LEARNT_ROLE))
-                ids += next(encoded).ids
-                steps.append((len(ids), -(role == LEARNT_ROLE)))
-                ids.append(self.reserved[END])
-            change = np.zeros(len(ids) + 1, np.int64)
-            for at, step in steps:
-                change[at] += step
-            out.append((np.array(ids, np.int32), np.cumsum(change)[:-1] > 0))
-        return out
+    def assemble(self, turns: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, loss mask) of a conversation, a list of (role, text)."""
+        ids: list[int] = []
+        steps: list[tuple[int, int]] = []
+        for role, text in turns:
+            learnt = role == LEARNT_ROLE
+            ids.append(self.reserved[START])
+            ids += self.encoder.encode(escape(role or ""))
+            ids.append(self.reserved[BODY])
+            steps.append((len(ids), learnt))
+            ids += self.encoder.encode(escape(text or ""))
+            steps.append((len(ids), -learnt))
+            ids.append(self.reserved[END])
+        change = np.zeros(len(ids) + 1, np.int8)
+        for at, step in steps:
+            change[at] += step
+        return np.array(ids, np.int32), np.cumsum(change, dtype=np.int8)[:-1] > 0
 
     def string(self, ids: np.ndarray) -> str:
         """The formatted string that ``ids`` stand for."""
         places = np.flatnonzero(ids >= self.reserved[START])
         out, start = [], 0
         for at in [*places.tolist(), len(ids)]:
-            out.append(self.tokenizer.decode(ids[start:at].tolist(), skip_special_tokens=False))
+            out.append(self.encoder.decode(ids[start:at].tolist()))
             out.append(self.strings[int(ids[at])] if at < len(ids) else "")
             start = at + 1
         return "".join(out)
 
+    @staticmethod
+    def turns(told: str) -> list[tuple[str, str]]:
+        """The turns (role, text) of a formatted string."""
+        turns = [t.split(BODY) for t in told.removeprefix(START).removesuffix(END).split(END + START)]
+        return [(unescape(role), unescape(text)) for role, text in turns] if told else []
+
     def read(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """The turns (role, text) of formatted ``ids``."""
-        turns = [t.split(BODY) for t in self.string(ids).removeprefix(START).removesuffix(END).split(END + START)]
-        return [(unescape(role), unescape(text)) for role, text in turns] if len(ids) else []
+        return self.turns(self.string(ids))
 
     def learnt(self, ids: np.ndarray, mask: np.ndarray) -> str:
         """All text under the loss mask."""
@@ -90,65 +91,51 @@ class ChatFormat:
         return "".join(unescape(self.string(ids[a:b])) for a, b in edges.reshape(-1, 2).tolist())
 
 
-_FORMATS: dict[str, ChatFormat] = {}
-
-
-def chat_format(definition: str) -> ChatFormat:
-    """The format of a vocabulary; a worker process makes it once."""
-    key = hashlib.md5(definition.encode()).hexdigest()
-    if key not in _FORMATS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _FORMATS[key] = ChatFormat(definition)
-    return _FORMATS[key]
-
-
-def read_definition(vocabulary: str | None = None) -> str:
-    """The vocabulary file's text; by default ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR."""
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
-        return file.read()
-
-
 def formatted(conversations: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """(conv_id, ids, mask) of each conversation in rows of (conv_id, turn, role, text)."""
     shared = conversations.sparkSession.sparkContext.broadcast(read_definition(vocabulary))
 
-    @F.arrow_udf("struct<ids array<int>, mask array<boolean>>")
-    def assemble(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = chat_format(shared.value)
-        for column in columns:
-            rows = own.assemble([[(t["role"], t["text"]) for t in turns] for turns in column.to_pylist()])
-            yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.bool_()))], ["ids", "mask"])
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ChatFormat(shared.value)
+        for batch in slices(batches):
+            rows = [own.assemble([(t["role"], t["text"]) for t in turns]) for turns in batch["turns"].to_pylist()]
+            ends = pa.array(np.cumsum([0, *(len(ids) for ids, _ in rows)]), pa.int32())
+            ids, mask = (pa.ListArray.from_arrays(ends, np.concatenate(column)) for column in zip(*rows))
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], ids, mask], ["conv_id", "ids", "mask"])
 
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    return turns.select("conv_id", assemble("turns").alias("found")).select("conv_id", "found.ids", "found.mask")
+    return turns.mapInArrow(assemble, f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, ids array<int>, mask array<boolean>")
 
 
-def _digests(spark: SparkSession, ids: Column, mask: Column, vocabulary: str | None) -> Column:
-    shared = spark.sparkContext.broadcast(read_definition(vocabulary))
-    shape = pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of some rows, so that only these are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def conversation_digests(conversations: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """Format every conversation, read it back from its ids and mask, and return digests of what was read."""
+    found = formatted(conversations, vocabulary)
+    shared = conversations.sparkSession.sparkContext.broadcast(read_definition(vocabulary))
 
     def digest(own: ChatFormat, ids: np.ndarray, mask: np.ndarray) -> dict:
-        turns, learnt = own.read(ids), own.learnt(ids, mask)
-        told = "".join(f"{role}\n{text}\n" for role, text in turns)
+        string, learnt = own.string(ids), own.learnt(ids, mask)
+        turns = own.turns(string)
         return {
             "n_turns": len(turns),
-            "turns_sha256": hashlib.sha256(told.encode()).hexdigest(),
+            "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
             "loss_chars": len(learnt),
             "loss_sha256": hashlib.sha256(learnt.encode()).hexdigest(),
-            "formatted_chars": len(own.string(ids)),
+            "formatted_chars": len(string),
         }
 
-    @F.arrow_udf("struct<n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long>")
-    def read_back(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        own = chat_format(shared.value)
-        for all_ids, masks in columns:
-            yield pa.array([digest(own, np.array(i, np.int64), np.array(m, bool)) for i, m in zip(all_ids.to_pylist(), masks.to_pylist())], shape)
-
-    return read_back(ids, mask)
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ChatFormat(shared.value)
+        for batch in slices(batches):
+            rows = [digest(own, i.values.to_numpy(), m.values.to_numpy(zero_copy_only=False)) for i, m in zip(batch["ids"], batch["mask"])]
+            told = pa.RecordBatch.from_pylist(rows)
+            yield pa.RecordBatch.from_arrays([batch["conv_id"], *told.columns], ["conv_id", *told.schema.names])
 
-
-def conversation_digests(conversations: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Format every conversation, read it back from its ids and mask, and return digests of what was read."""
-    found = formatted(conversations, vocabulary)
-    read = found.select("conv_id", _digests(conversations.sparkSession, F.col("ids"), F.col("mask"), vocabulary).alias("found"))
-    return read.select("conv_id", "found.*")
+    kind = found.schema["conv_id"].dataType.simpleString()
+    return found.mapInArrow(read_back, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -133,7 +133,7 @@ def test_chats_can_be_read_back(spark):
     rows = [(1, i, role, text) for i, (role, text) in enumerate(zip(["system", "user", "assistant", "assistant", "user"], odd))]
     rows += [(2, None, None, None), (3, 0, "assistant", "a"), (3, 0, "assistant", "a")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    own = chat.chat_format(chat.read_definition())
+    own = chat.ChatFormat(chat.read_definition())
     for row in chat.formatted(frame).collect():
         ids, mask = np.array(row.ids), np.array(row["mask"])
         turns = [(r or "", t or "") for c, _, r, t in rows if c == row.conv_id]
