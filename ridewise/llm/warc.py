@@ -105,13 +105,17 @@ def visited(offsets: np.ndarray, successors: np.ndarray, start: int) -> np.ndarr
     return seen
 
 
+def _tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks read ``size`` bytes."""
+    return max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
+
+
 def _candidates(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
     """One row a range: the places that look like records, the next place of each, and where the chain from it leaves the range."""
     files = data_files(spark, path).where("length > 0")
     size = files.agg(F.sum("length")).first()[0] or 0
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
     ranges = files.select(F.col("path").alias("file"), "length", F.explode(starts).alias("start"))
-    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES + 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +131,7 @@ def _candidates(spark: SparkSession, path: str, range_bytes: int) -> DataFrame:
 
     lists = [(name, pa.list_(pa.int64())) for name in ("offsets", "successors", "ends")]
     shape = pa.schema([("file", pa.string()), ("length", pa.int64()), ("start", pa.int64()), *lists])
-    return ranges.repartition(tasks).mapInArrow(find, "file string, length long, start long, offsets array<long>, successors array<long>, ends array<long>")
+    return ranges.repartition(_tasks(spark, size)).mapInArrow(find, "file string, length long, start long, offsets array<long>, successors array<long>, ends array<long>")
 
 
 def _entries(found: DataFrame, range_bytes: int) -> DataFrame:
@@ -176,7 +180,9 @@ def _parsed(file: str, offset: int, record: bytes) -> dict:
 def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records of all uncompressed WARC files under ``path``; a revisit has no payload, but the size and digest of the one it stands for."""
     found = kept(_candidates(spark, path, range_bytes))
-    ranges = found.join(_entries(found, range_bytes), ["file", "start"])
+    # a row stands for a whole range of bytes, so Spark can't tell from the rows how many tasks they need
+    tasks = _tasks(spark, found.count() * range_bytes)
+    ranges = found.join(_entries(found, range_bytes), ["file", "start"]).repartition(tasks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
