@@ -4,7 +4,7 @@ Both encode each text.  Where tokens of both end at the same byte, a group ends;
 tokens are linked if they share a group.  Over all texts, a pair of ids counts the
 documents that link it, which tells the usual counterparts of an id in the other vocabulary.
 
-Tasks work on Arrow columns: the id lists of some megabytes of text are flattened with
+Tasks work on Arrow columns: the id lists of a megabyte of text are flattened with
 their parent indices, ends are cumulative sums within a text, and a hash join on (text, end)
 finds the common ends.  A chunk's pairs are counted by document and numbered, so the texts
 only keep numbers.  Spark adds the counts up and brings them back to the chunks that need them.
@@ -32,7 +32,7 @@ from ridewise.llm.common import read_table
 from ridewise.session import workspace
 
 PIECES = "piece_bpe_32k.model"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 WIDE_GROUP = 1024  # links of a group beyond which equal tokens in it are counted before they are paired
 _WIDTH = 1 << 32
 
