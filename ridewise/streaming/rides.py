@@ -107,7 +107,7 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_versioned(spark, name, df, keys, mode="update") -> DataFrame:
     run = _Run(spark, name)
-    versioned_batches(df, run.out(), run.checkpoint(), mode)
+    versioned_batches(df, run.out(), run.checkpoint(), mode, keys)
     return read_latest(spark, run.out(), keys, df.schema)
 
 
@@ -213,42 +213,76 @@ def on_time(messages: DataFrame, reached: DataFrame, lateness_seconds: int) -> D
     return judged.where(limit.isNull() | (F.col("timestamp") >= limit)).select(*messages.columns)
 
 
-def count_on_time(messages: DataFrame, path: str, checkpoint: str, lateness_seconds: int = 3600) -> None:
-    """Write each micro-batch's 1-minute counts, without late messages, under its batch id.
+def _settled_ranges(rows: DataFrame, progress: DataFrame, range_offsets: int) -> DataFrame:
+    """The whole ranges of offsets that directly follow those settled before, with their largest times."""
+    ranges = rows.groupBy(*SOURCE, F.floor(F.col("offset") / range_offsets).alias("_range"))
+    ranges = ranges.agg((F.count("*") == range_offsets).alias("_whole"), F.max("timestamp").alias("_end")).join(progress, SOURCE, "left")
+    in_order = Window.partitionBy(*SOURCE).orderBy("_range")
+    follows = F.col("_range") == F.coalesce("next_range", F.lit(0)) + F.row_number().over(in_order) - 1
+    settled = ranges.withColumn("_settled", follows & F.col("_whole"))
+    return settled.withColumn("_settled", F.min("_settled").over(in_order)).where("_settled").select(*SOURCE, "_range", "_end")
 
-    Counts add up over batches.  All that passes from one batch to the next is
-    the largest time of each partition.
+
+def count_on_time(
+    messages: DataFrame, path: str, checkpoint: str, lateness_seconds: int = 3600, range_offsets: int = RANGE_OFFSETS
+) -> None:
+    """Add 1-minute counts without late messages, however the messages of a partition are dealt over micro-batches.
+
+    Whether a message is late depends on all earlier offsets, so it is judged once these
+    have arrived: a range of offsets is settled when it and all ranges before it are whole.
+    Then its counts are final, and only its largest time is kept.  Messages of other ranges
+    wait, and :func:`on_time_counts` judges them by what there is.
     """
+    columns = [*SOURCE, "offset", "timestamp", "valid", "vendor_id"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            schema = batch.select(*SOURCE, F.col("timestamp").alias("reached")).schema
-            before = (
-                spark.read.schema(schema).parquet(f"{path}/reached/batch_id={batch_id - 1}")
-                if batch_id
-                else spark.createDataFrame([], schema)
-            )
-            counts = windowed_counts(on_time(batch, before, lateness_seconds).where("valid"), "1 minute")
-            counts.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
-            after = before.unionByName(batch.select(*SOURCE, F.col("timestamp").alias("reached")))
-            after.groupBy(*SOURCE).agg(F.max("reached").alias("reached")).write.mode("overwrite").parquet(
-                f"{path}/reached/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
-
-    checked = with_validation(messages).select(*SOURCE, "offset", "timestamp", "valid", "vendor_id")
-    each_batch(checked, write_batch, checkpoint)
+        waiting, progress = _lateness_state(spark, path, batch_id - 1, batch.schema)
+        once = waiting.unionByName(batch).dropDuplicates([*SOURCE, "offset"])
+        is_open = F.floor(F.col("offset") / range_offsets) >= F.coalesce("next_range", F.lit(0))
+        once.join(progress, SOURCE, "left").where(is_open).select(columns).write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
+        rows = spark.read.schema(batch.schema).parquet(f"{path}/rows/batch_id={batch_id}")
+        ranges = _settled_ranges(rows, progress, range_offsets)
+        in_range = rows.withColumn("_range", F.floor(F.col("offset") / range_offsets))
+        settled = in_range.join(ranges, [*SOURCE, "_range"], "left_semi").select(columns)
+        counts = windowed_counts(on_time(settled, progress.select(*SOURCE, "reached"), lateness_seconds).where("valid"), "1 minute")
+        counts.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
+        reached = ranges.select(*SOURCE, (F.col("_range") + 1).alias("next_range"), F.col("_end").alias("reached"))
+        progress.unionByName(reached).groupBy(*SOURCE).agg(F.max("next_range").alias("next_range"), F.max("reached").alias("reached")).write.mode(
+            "overwrite"
+        ).parquet(f"{path}/progress/batch_id={batch_id}")
+        in_range.join(ranges, [*SOURCE, "_range"], "left_anti").select(columns).write.mode("overwrite").parquet(f"{path}/waiting/batch_id={batch_id}")
+
+    each_batch(with_validation(messages).select(columns), write_batch, checkpoint)
+
+
+def _lateness_state(spark: SparkSession, path: str, batch_id: int, schema) -> tuple[DataFrame, DataFrame]:
+    """The messages that wait after a micro-batch, and how far each partition is settled."""
+    progress = "topic string, partition int, next_range long, reached timestamp"
+    if batch_id < 0:
+        return spark.createDataFrame([], schema), spark.createDataFrame([], progress)
+    read = spark.read.schema(schema).parquet(f"{path}/waiting/batch_id={batch_id}")
+    return read, spark.read.schema(progress).parquet(f"{path}/progress/batch_id={batch_id}")
+
+
+def on_time_counts(spark: SparkSession, path: str, lateness_seconds: int = 3600) -> DataFrame:
+    """1-minute counts per vendor of all micro-batches of :func:`count_on_time` so far."""
+    # every batch has messages that wait or partitions that are partly settled, unless there were no messages at all
+    batches = [spark.read.schema("batch_id long").parquet(f"{path}/{name}") for name in ("progress", "waiting")]
+    last = batches[0].union(batches[1]).agg(F.max("batch_id")).first()[0]
+    schema = "topic string, partition int, offset long, timestamp timestamp, valid boolean, vendor_id int"
+    waiting, progress = _lateness_state(spark, path, -1 if last is None else last, schema)
+    counts = windowed_counts(on_time(waiting, progress.select(*SOURCE, "reached"), lateness_seconds).where("valid"), "1 minute")
+    settled = spark.read.schema(counts.schema).parquet(f"{path}/counts")
+    both = settled.select(counts.columns).unionByName(counts)
+    return both.groupBy("window_start", "window_end", "vendor_id").agg(F.sum("rides").cast("long").alias("rides"))
 
 
 def vendor_minute_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-minute counts per vendor, ignoring messages more than an hour late in their partition."""
     run = _Run(spark, "vendor_minute_counts_watermark")
     count_on_time(_rides(spark, data_dir), run.out(), run.checkpoint())
-    counts = spark.read.parquet(run.out("out/counts"))
-    return counts.groupBy("window_start", "window_end", "vendor_id").agg(F.sum("rides").cast("long").alias("rides"))
+    return on_time_counts(spark, run.out())
 
 
 # --------------------------------------------------------------------------

@@ -117,28 +117,48 @@ def landed(batch: DataFrame, batch_id: int, path: str, margin_seconds: int = 0)
     """Store a micro-batch's rows under ``path`` by the UTC date of ``timestamp``.
 
     Returns them as stored, and the rows of earlier batches on the dates that lie
-    within ``margin_seconds`` of them.  A replayed batch replaces itself.
+    within ``margin_seconds`` of them.  Folders go by date first, so only those dates
+    are listed and read, however many batches there were.  A replayed batch replaces itself.
     """
-    dated = batch.withColumn("event_date", utc_date("timestamp"))
-    dated.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/batch_id={batch_id}")
-    rows = batch.sparkSession.read.schema(_with_batch_id(dated.schema)).parquet(path)
-    new = rows.where(F.col("batch_id") == batch_id)
+    spark = batch.sparkSession
+    dated = batch.withColumns({"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id).cast("long")})
     margin = F.expr(f"INTERVAL {margin_seconds} SECONDS")
-    touched = F.explode(F.array(utc_date(F.col("timestamp") - margin), utc_date(F.col("timestamp") + margin)))
-    dates = [row[0] for row in new.select(touched).distinct().collect()]
-    earlier = rows.where((F.col("batch_id") < batch_id) & F.col("event_date").isin(dates))
-    return new.drop("batch_id"), earlier.drop("batch_id")
+    touched = F.array(utc_date(F.col("timestamp") - margin), utc_date("timestamp"), utc_date(F.col("timestamp") + margin))
+    dates = [str(row[0]) for row in batch.select(F.explode(touched)).distinct().collect()]
+    if not dates:
+        return dated.drop("batch_id"), dated.drop("batch_id")
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path)
+    folders = f"{path}/event_date={{{','.join(sorted(dates))}}}"
+    rows = spark.read.schema(dated.schema).option("basePath", path).parquet(folders)
+    return rows.where(F.col("batch_id") == batch_id).drop("batch_id"), rows.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def versioned_batches(df: DataFrame, path: str, checkpoint: str, mode: str = "update") -> None:
-    """Run a stream whose micro-batches are written under ``batch_id=<n>`` (idempotent)."""
+#: Micro-batches after which the latest versions are gathered in one snapshot.
+SNAPSHOT_BATCHES = 20
+
+
+def versioned_batches(
+    df: DataFrame, path: str, checkpoint: str, mode: str = "update", keys=None, snapshot_batches: int = SNAPSHOT_BATCHES
+) -> None:
+    """Run a stream whose micro-batches are written under ``batch_id=<n>`` (idempotent).
+
+    With ``keys``, every ``snapshot_batches`` the latest version of each key is gathered in a
+    snapshot, so :func:`read_latest` never reads more than one snapshot and the batches since.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if keys and batch_id % snapshot_batches == snapshot_batches - 1:
+            latest = read_latest(batch.sparkSession, path, keys, batch.schema, before=batch_id + 1)
+            latest.write.mode("overwrite").parquet(f"{_snapshots(path)}/batch_id={batch_id}")
 
     each_batch(df, write_batch, checkpoint, mode)
 
 
+def _snapshots(path: str) -> str:
+    return f"{path}_snapshots"
+
+
 def routed_batches(df: DataFrame, routes: dict, path: str, checkpoint: str) -> None:
     """Write each micro-batch to several outputs, one filter per output name.
 
@@ -166,14 +186,26 @@ def _with_batch_id(schema: StructType) -> StructType:
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, path: str, keys, schema) -> DataFrame:
-    """The latest written version of every key of a versioned-batch output."""
-    table = _read_or_empty(spark, path, _with_batch_id(schema))
+def read_latest(spark: SparkSession, path: str, keys, schema, before: int | None = None) -> DataFrame:
+    """The latest written version of every key of a versioned-batch output.
+
+    Reads the last snapshot and the batches after it, all from before batch ``before`` if that is given.
+    """
+    schema = _with_batch_id(schema)
+    snapshots = _read_or_empty(spark, _snapshots(path), schema)
+    if before is not None:
+        snapshots = snapshots.where(F.col("batch_id") < before)
+    last = snapshots.agg(F.max("batch_id")).first()[0]
+    table = _read_or_empty(spark, path, schema)
+    if before is not None:
+        table = table.where(F.col("batch_id") < before)
+    if last is not None:
+        table = table.where(F.col("batch_id") > last).unionByName(snapshots.where(F.col("batch_id") == last))
     others = [c for c in table.columns if c not in keys and c != "batch_id"]
     latest = table.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])

@@ -15,7 +15,7 @@ from ridewise.plans import reports
 from ridewise.schemas import header_of
 from ridewise.sources import landing
 from ridewise.streaming import rides
-from ridewise.streaming.sinks import message_stream
+from ridewise.streaming.sinks import message_stream, read_latest, versioned_batches
 
 TRIP = "B00001,2019-07-0{} 10:00:00,2019-07-01 10:10:00,1,2,,"
 
@@ -97,10 +97,32 @@ def test_lateness_carries_over_batches(spark, tmp_path):
     for i in range(0, 6, 2):
         spark.createDataFrame(rows[i : i + 2], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "m.parquet"))
         rides.count_on_time(message_stream(spark, str(tmp_path), "m.parquet"), str(tmp_path / "o"), str(tmp_path / "c"))
-    counts = spark.read.parquet(str(tmp_path / "o/counts"))
+    counts = rides.on_time_counts(spark, str(tmp_path / "o"))
     assert sorted(r.window_start.hour for r in counts.collect()) == [2, 3, 4, 5]
 
 
+def test_lateness_does_not_depend_on_batches(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/ride_messages.parquet").repartition(4).write.parquet(str(tmp_path / "m.parquet"))  # offsets mixed over files
+    batched = message_stream(spark, str(tmp_path), "m.parquet", max_files_per_trigger=1)
+    whole = sorted(map(tuple, rides.vendor_minute_counts_watermark(spark, small_dir).collect()))
+    rides.count_on_time(batched, str(tmp_path / "o"), str(tmp_path / "c"), range_offsets=100)
+    assert sorted(map(tuple, rides.on_time_counts(spark, str(tmp_path / "o")).collect())) == whole
+    waiting = spark.read.parquet(str(tmp_path / "o/waiting")).where("batch_id = 3")
+    assert waiting.groupBy("topic", "partition").count().where("count >= 100").count() == 0
+
+
+def test_snapshots_spare_readers_the_past(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/ride_messages.parquet").repartition(5).write.parquet(str(tmp_path / "m.parquet"))
+    counts = rides.vendor_counts(valid_rides(message_stream(spark, str(tmp_path), "m.parquet", max_files_per_trigger=1)))
+    out = str(tmp_path / "o")
+    versioned_batches(counts, out, str(tmp_path / "c"), keys=["vendor_id"], snapshot_batches=2)
+    assert spark.read.parquet(f"{out}_snapshots").select("batch_id").distinct().count() == 2
+    for file in (tmp_path / "o/batch_id=0").glob("*.parquet"):
+        file.write_bytes(b"")  # nobody reads it any more
+    latest = read_latest(spark, out, ["vendor_id"], counts.schema)
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, rides.vendor_ride_counts(spark, small_dir).collect()))
+
+
 @pytest.mark.parametrize(
     "value, reason",
     [
