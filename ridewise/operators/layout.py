@@ -7,9 +7,13 @@ pruning (filters on partition columns skip folders) and row-group skipping
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .joins import bounded_broadcast
+
 # Rows per written file beyond which a partition folder is split into more files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -70,6 +74,39 @@ def write_clustered(df: DataFrame, path: str, keys, files: int | None = None, mo
     )
 
 
+#: Steps into which a key's values are ranked for a layout on several keys.
+RANK_BITS = 10
+
+
+def _with_rank(df: DataFrame, key: str, rank: str) -> DataFrame:
+    """Add the share of rows whose ``key`` is smaller, in 2**RANK_BITS steps.
+
+    Only one row for each value is sorted.
+    """
+    counts = df.groupBy(key).agg(F.count("*").alias("_n"))
+    ordered = Window.orderBy(F.col(key).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    share = F.coalesce(F.sum("_n").over(ordered), F.lit(0)) / F.sum("_n").over(Window.partitionBy(F.lit(1)))
+    ranks = counts.select(F.col(key).alias("_key"), F.floor(share * (1 << RANK_BITS)).alias(rank))
+    return df.join(bounded_broadcast(ranks), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
+def write_interleaved(df: DataFrame, path: str, keys, files: int, ties=(), mode="overwrite") -> None:
+    """Write at most ``files`` similar files, such that a filter on any one of ``keys`` skips most of them.
+
+    The bits of the keys' ranks are interleaved (a Z-order curve), and files hold consecutive
+    ranges of the result: each covers a narrow range of every key.  ``ties`` are columns that
+    split the rows of one very frequent combination.  Meant for keys with up to some million values.
+    """
+    keys, ranks = list(keys), [f"_rank{i}" for i in range(len(keys))]
+    ranked = df
+    for key, rank in zip(keys, ranks):
+        ranked = _with_rank(ranked, key, rank)
+    bits = [F.shiftleft(F.shiftright(F.col(r), b).bitwiseAND(1), b * len(keys) + i) for b in range(RANK_BITS) for i, r in enumerate(ranks)]
+    curve = ranked.withColumn("_curve", reduce(Column.bitwiseOR, bits))
+    placed = curve.repartitionByRange(files, "_curve", *ties).sortWithinPartitions("_curve", *keys)
+    placed.drop("_curve", *ranks).write.mode(mode).parquet(path)
+
+
 def write_even_files(df: DataFrame, path: str, files: int, mode="overwrite") -> None:
     """Write exactly ``files`` Parquet files of similar row counts (round-robin)."""
     df.repartition(files).write.mode(mode).parquet(path)

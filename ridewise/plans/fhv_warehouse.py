@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalars import as_date, source_month
-from ..operators.layout import data_files, write_clustered, write_partitioned
+from ..operators.layout import data_files, write_clustered, write_interleaved, write_partitioned
 from ..session import workspace
 from ..sources import tables
 
@@ -383,3 +383,19 @@ def fhv_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 FHV_EXTERNAL_TABLE_SQL = """
 SELECT source_file, COUNT(*) AS rows FROM fhv_trips GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------
+# One layout for filters on either key
+
+
+def fhv_two_key_layout(spark: SparkSession, data_dir: str, files: int = 64) -> DataFrame:
+    """For-hire trips laid out by base and dropoff date alike; how many files hold each value of either."""
+    path = workspace(spark, "fhv_two_keys")
+    dated = tables.fhv(spark, data_dir).withColumn("_dropoff_date", F.to_date("dropoff_datetime"))
+    write_interleaved(dated, path, ["dispatching_base_num", "_dropoff_date"], files, ties=["pickup_datetime", "PULocationID"])
+    table = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_path"))
+    values = {"dispatching_base_num": F.col("dispatching_base_num"), "dropoff_date": F.date_format("_dropoff_date", "yyyy-MM-dd")}
+    keyed = F.explode(F.array(*[F.struct(F.lit(name).alias("filter_column"), value.alias("filter_value")) for name, value in values.items()]))
+    counts = table.select(keyed.alias("key"), "file").groupBy("key.filter_column", "key.filter_value").agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+    return counts.join(F.broadcast(table.agg(F.count_distinct("file").alias("files_total"))))  # one row
