@@ -242,16 +242,15 @@ def count_on_time(
         is_open = F.floor(F.col("offset") / range_offsets) >= F.coalesce("next_range", F.lit(0))
         once.join(progress, SOURCE, "left").where(is_open).select(columns).write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
         rows = spark.read.schema(batch.schema).parquet(f"{path}/rows/batch_id={batch_id}")
-        ranges = _settled_ranges(rows, progress, range_offsets)
-        in_range = rows.withColumn("_range", F.floor(F.col("offset") / range_offsets))
-        settled = in_range.join(ranges, [*SOURCE, "_range"], "left_semi").select(columns)
-        counts = windowed_counts(on_time(settled, progress.select(*SOURCE, "reached"), lateness_seconds).where("valid"), "1 minute")
-        counts.write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
-        reached = ranges.select(*SOURCE, (F.col("_range") + 1).alias("next_range"), F.col("_end").alias("reached"))
-        progress.unionByName(reached).groupBy(*SOURCE).agg(F.max("next_range").alias("next_range"), F.max("reached").alias("reached")).write.mode(
-            "overwrite"
-        ).parquet(f"{path}/progress/batch_id={batch_id}")
-        in_range.join(ranges, [*SOURCE, "_range"], "left_anti").select(columns).write.mode("overwrite").parquet(f"{path}/waiting/batch_id={batch_id}")
+        ranges = _settled_ranges(rows, progress, range_offsets).select(*SOURCE, (F.col("_range") + 1).alias("next_range"), F.col("_end").alias("reached"))
+        reached = progress.unionByName(ranges).groupBy(*SOURCE).agg(F.max("next_range"), F.max("reached")).collect()  # one row a partition
+        after = spark.createDataFrame(reached, progress.schema)
+        after.coalesce(1).write.mode("overwrite").parquet(f"{path}/progress/batch_id={batch_id}")
+        is_settled = F.floor(F.col("offset") / range_offsets) < F.coalesce("next_range", F.lit(0))
+        placed = rows.join(F.broadcast(after), SOURCE, "left")
+        judged = on_time(placed.where(is_settled).select(columns), progress.select(*SOURCE, "reached"), lateness_seconds)
+        windowed_counts(judged.where("valid"), "1 minute").write.mode("overwrite").parquet(f"{path}/counts/batch_id={batch_id}")
+        placed.where(~is_settled).select(columns).write.mode("overwrite").parquet(f"{path}/waiting/batch_id={batch_id}")
 
     each_batch(with_validation(messages).select(columns), write_batch, checkpoint)
 

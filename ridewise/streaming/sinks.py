@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -123,11 +123,13 @@ def landed(batch: DataFrame, batch_id: int, path: str, margin_seconds: int = 0)
     spark = batch.sparkSession
     dated = batch.withColumns({"event_date": utc_date("timestamp"), "batch_id": F.lit(batch_id).cast("long")})
     margin = F.expr(f"INTERVAL {margin_seconds} SECONDS")
-    touched = F.array(utc_date(F.col("timestamp") - margin), utc_date("timestamp"), utc_date(F.col("timestamp") + margin))
-    dates = [str(row[0]) for row in batch.select(F.explode(touched)).distinct().collect()]
+    seen = Observation()
+    near = [F.collect_set(utc_date(F.col("timestamp") + shift)).alias(name) for name, shift in (("before", -margin), ("after", margin))]
+    dated = dated.observe(seen, F.collect_set("event_date").alias("on"), *near)
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path)
+    dates = {str(date) for found in seen.get.values() for date in found}
     if not dates:
         return dated.drop("batch_id"), dated.drop("batch_id")
-    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path)
     folders = f"{path}/event_date={{{','.join(sorted(dates))}}}"
     rows = spark.read.schema(dated.schema).option("basePath", path).parquet(folders)
     return rows.where(F.col("batch_id") == batch_id).drop("batch_id"), rows.where(F.col("batch_id") < batch_id).drop("batch_id")
