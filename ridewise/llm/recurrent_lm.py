@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,11 @@ CELLS = FREQUENT + SHARED * MEMBERS
 RANKED = 4096
 HIDDEN = 24
 #: Steps that errors are carried back, and texts trained side by side.
-BACK, LANES = 12, 192
+BACK, LANES = 12, 384
+#: Steps whose scores are computed together, over all texts.
+SCORED = 1 << 13
+#: Weights that are averaged together.
+SLICE = 4096
 #: Shares of the training documents that the passes end at.
 PASSES = (0.02, 0.2, 1.0)
 #: Bytes of text in a group that is scored together, about.
@@ -106,20 +111,20 @@ class GatedNetwork:
         found += self.bias
         return np.minimum(found, 60, out=found)
 
-    def member_scores(self, states: np.ndarray, told: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each shared class in ``told``: its number, its rows, their members, and the members' scores."""
+    def member_scores(self, states: np.ndarray, told: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the rows of ``told`` in shared classes, in order of their class: rows, members, states, scores, and where each class ends."""
         rows = np.flatnonzero(told >= FREQUENT)
-        number, member = np.divmod(told[rows] - FREQUENT, MEMBERS)
-        order = np.argsort(number, kind="stable")
-        ends = np.cumsum(np.bincount(number, minlength=SHARED)).tolist()
-        for i, (a, b) in enumerate(zip([0, *ends], ends)):
-            if a < b:
-                own = order[a:b]
-                scores = states[rows[own]] @ self.members[i]
-                scores += self.member_bias[i]
-                yield i, rows[own], member[own], np.minimum(scores, 60, out=scores)
-
-    def train(self, cells: np.ndarray, rate: float = 0.01) -> None:
+        cells = told[rows].astype(np.int16) - FREQUENT
+        order = np.argsort(cells, kind="stable")
+        rows, cells = rows[order], cells[order]
+        ends = np.searchsorted(cells, np.arange(0, (SHARED + 1) * MEMBERS, MEMBERS)).tolist()
+        own, scores = states[rows], np.empty((len(rows), MEMBERS), np.float32)
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):
+            np.matmul(own[a:b], self.members[i], out=scores[a:b])
+            scores[a:b] += self.member_bias[i]
+        return rows, cells % MEMBERS, own, np.minimum(scores, 60, out=scores), ends
+
+    def train(self, cells: np.ndarray, rate: float = 0.02) -> None:
         """One pass over ``cells``, texts in a row with their end tokens."""
         lanes = min(LANES, max(1, len(cells) // BACK))
         length = len(cells) // lanes
@@ -143,19 +148,17 @@ class GatedNetwork:
             kept_.append(inner)
             states.append(state)
         every = np.concatenate(states)
-        error = self.scores(every)
-        np.exp(error, out=error)
-        error *= 1 / (len(error) * error.sum(axis=1, keepdims=True))
-        error[np.arange(len(error)), _class_of(told.ravel())] -= 1 / len(error)
+        error = _error(self.scores(every), _class_of(told.ravel()), len(every))
         slope = {"output": every.T @ error, "bias": error.sum(axis=0), "recurrent": np.zeros_like(self.recurrent)}
         above = error @ self.output.T
-        slope["members"], slope["member_bias"] = np.zeros_like(self.members), np.zeros_like(self.member_bias)
-        for i, rows, member, wrong in self.member_scores(every, told.ravel()):
-            np.exp(wrong, out=wrong)
-            wrong *= 1 / (len(every) * wrong.sum(axis=1, keepdims=True))
-            wrong[np.arange(len(rows)), member] -= 1 / len(every)
-            slope["members"][i], slope["member_bias"][i] = every[rows].T @ wrong, wrong.sum(axis=0)
-            above[rows] += wrong @ self.members[i].T
+        slope["members"], slope["member_bias"] = np.empty_like(self.members), np.empty_like(self.member_bias)
+        rows, member, own, wrong, ends = self.member_scores(every, told.ravel())
+        wrong = _error(wrong, member, len(every))
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):
+            np.matmul(own[a:b].T, wrong[a:b], out=slope["members"][i])
+            np.sum(wrong[a:b], axis=0, out=slope["member_bias"][i])
+            np.matmul(wrong[a:b], self.members[i].T, out=own[a:b])
+        above[rows] += own
         above = above.reshape(steps, lanes, HIDDEN)
         given = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
         back = np.zeros((lanes, HIDDEN), np.float32)
@@ -170,8 +173,9 @@ class GatedNetwork:
             inner[:, 2 * HIDDEN :] *= use
             slope["recurrent"] += past[t].T @ inner
             back = (back * keep + inner @ self.recurrent.T) * (read[t] != 0)[:, None]
-        order = np.argsort(read.ravel(), kind="stable")
-        seen, first = np.unique(read.ravel()[order], return_index=True)
+        cells = read.ravel().astype(np.int16)
+        order = np.argsort(cells, kind="stable")
+        seen, first = np.unique(cells[order], return_index=True)
         slope["inputs"] = np.zeros_like(self.inputs)
         slope["inputs"][seen] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
         self._update(np.concatenate([slope[name].ravel() for name in self.shapes]), rate)
@@ -197,7 +201,7 @@ class GatedNetwork:
         state, read, t = np.zeros((len(texts), HIDDEN), np.float32), np.zeros(len(texts), np.int64), 0
         while len(left) and t < left[0]:
             states, told, lanes = [], [], []
-            while t < left[0] and len(lanes) * len(lanes[0] if lanes else ()) < 1 << 12:
+            while t < left[0] and len(lanes) * len(lanes[0] if lanes else ()) < SCORED:
                 active = int(np.searchsorted(-left, -t))
                 state = self.step(read[:active], state[:active])[0]
                 read = every[begin[:active] + t]
@@ -209,14 +213,22 @@ class GatedNetwork:
             scores = self.scores(passed)
             found = scores[np.arange(len(scores)), _class_of(cells)]
             found = found - np.log(np.exp(scores, out=scores).sum(axis=1))
-            for _, rows, member, scores in self.member_scores(passed, cells):
-                found[rows] += scores[np.arange(len(rows)), member] - np.log(np.exp(scores).sum(axis=1))
+            rows, member, _, scores, _ = self.member_scores(passed, cells)
+            found[rows] += scores[np.arange(len(rows)), member] - np.log(np.exp(scores).sum(axis=1))
             total[: len(lanes[0])] += np.bincount(np.concatenate(lanes), found, len(lanes[0]))
         out = np.empty(len(texts))
         out[order] = total
         return out
 
 
+def _error(scores: np.ndarray, told: np.ndarray, texts: int) -> np.ndarray:
+    """The slope of the mean loss by each score: its softmax less one for what was told, in place of ``scores``."""
+    np.exp(scores, out=scores)
+    scores *= 1 / (texts * (scores @ np.ones((scores.shape[1], 1), np.float32)))
+    scores[np.arange(len(scores)), told] -= 1 / texts
+    return scores
+
+
 def _class_of(cells: np.ndarray) -> np.ndarray:
     return np.where(cells < FREQUENT, cells, FREQUENT + (cells - FREQUENT) // MEMBERS)
 
@@ -272,40 +284,45 @@ def _trained(texts: DataFrame, model: LanguageModel) -> np.ndarray | None:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        network, tokens, cells = GatedNetwork(own.weights), 0, _Cells(own)
+        network, tokens, cells = GatedNetwork(own.weights), 0, _Cells(own.frequent)
         for batch in batches:
             for some in chunks_of_texts(batch.column(0).to_pylist()):
                 told = np.concatenate([cells.of(words_of(t)) for t in some])
                 network.train(told)
                 tokens += len(told)
         if tokens:
-            n = len(network.weights)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(network.weights.astype(float) * tokens), pa.array(np.full(n, tokens))], ["at", "weight", "n"])
+            slices = [s.astype(float) * tokens for s in np.split(network.weights, range(SLICE, len(network.weights), SLICE))]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(slices))), pa.array(slices), pa.array([tokens] * len(slices))], ["slice", "weights", "n"])
 
-    found = texts.mapInArrow(train, "at long, weight double, n long").groupBy("at").agg((F.sum("weight") / F.sum("n")).alias("weight")).toPandas()
-    return found.sort_values("at").weight.to_numpy() if len(found) else model.weights
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n, number = 0, 0, None
+        for batch in batches:
+            number = batch["slice"][:1]
+            total = total + batch["weights"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
+            n += pc.sum(batch["n"]).as_py()
+        yield pa.RecordBatch.from_arrays([number, pa.array([total / n])], ["slice", "weights"])
 
+    slices = texts.mapInArrow(train, "slice long, weights array<double>, n long")
+    found = slices.groupBy("slice").applyInArrow(add_up, "slice long, weights array<double>").collect()
+    return np.concatenate([r.weights for r in sorted(found)]) if found else model.weights
 
-class _Cells:
+
+class _Cells(dict):
     """Cells of words, remembered by word."""
 
-    def __init__(self, model: LanguageModel):
-        self.frequent, self.ids, self.cells = model.frequent, WordIds(), np.zeros(0, np.int64)
+    def __init__(self, frequent: dict[bytes, int]):
+        super().__init__(frequent)
+        self.frequent = frequent
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = cell = _shared_cell(word)
+        return cell
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self.ids) > WORDS_KEPT:
-            self.ids, self.cells = WordIds(), self.cells[:0]
-        seen = self.ids.of(words)
-        if len(self.ids) > len(self.cells):
-            size = 2 * len(self.ids)
-            grown = np.full(size, -1, np.int64)
-            grown[: len(self.cells)] = self.cells
-            self.cells = grown
-        found = self.cells[seen]
-        for i in np.flatnonzero(found < 0).tolist():
-            word = words[i]
-            found[i] = self.cells[seen[i]] = self.frequent[word] if word in self.frequent else _shared_cell(word)
-        return found
+        if len(self) > WORDS_KEPT:
+            self.clear()
+            self.update(self.frequent)
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 def learn(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:

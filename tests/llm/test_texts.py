@@ -62,6 +62,23 @@ def test_network_slopes_and_learning():
     assert network.log_likelihood(texts) == pytest.approx([network.log_likelihood([t])[0] for t in texts], rel=1e-4)
 
 
+def test_slopes_equal_finite_differences():
+    draw = np.random.default_rng(2)
+    told = draw.integers(0, recurrent_lm.CELLS, (5, 3))
+    read = np.vstack([np.zeros((1, 3), int), told[:-1]])
+    network, slopes = recurrent_lm.GatedNetwork(), []
+    network._update = lambda slope, rate: slopes.append(slope)
+    network._window(read, told, np.zeros((3, recurrent_lm.HIDDEN), np.float32), 0)
+
+    def loss(weights: np.ndarray) -> float:
+        return -recurrent_lm.GatedNetwork(weights).log_likelihood(list(told.T)).sum() / told.size
+
+    for at in draw.choice(np.flatnonzero(np.abs(slopes[0]) > 1e-3), 60, replace=False):
+        moved = np.zeros(len(network.weights), np.float32)
+        moved[at] = 0.02
+        assert slopes[0][at] == pytest.approx((loss(network.weights + moved) - loss(network.weights - moved)) / 0.04, rel=0.05, abs=2e-4)
+
+
 def test_words_of_one_class_depend_on_the_words_before():
     words = recurrent_lm._own_cells([b"\n", *(b"w%d" % i for i in range(63)), b"cat", b"hat", b"sat", b"mat"])
     cat, hat, sat, mat = (words[w] for w in (b"cat", b"hat", b"sat", b"mat"))
