@@ -24,6 +24,7 @@ from ..functions.scalars import (
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import top_k, top_n_per_group
 from ..operators.windows import running, trailing_rows, trailing_time_sum
+from ..schemas import PICKUP_COLUMN
 from ..session import workspace
 from ..sources import tables
 
@@ -78,12 +79,14 @@ def revenue_report_frame(
     outer join needs no further shuffle; the zone lookup is broadcast after
     a size check.
     """
-    g = hourly_zone_revenue_frame(green, "lpep_pickup_datetime", since).withColumnsRenamed(
-        {"amount": "green_amount", "number_records": "green_number_records"}
-    )
-    y = hourly_zone_revenue_frame(yellow, "tpep_pickup_datetime", since).withColumnsRenamed(
-        {"amount": "yellow_amount", "number_records": "yellow_number_records"}
-    )
+    g = hourly_zone_revenue_frame(green, "lpep_pickup_datetime", since)
+    return side_by_side(g, hourly_zone_revenue_frame(yellow, "tpep_pickup_datetime", since), zones)
+
+
+def side_by_side(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Two hourly revenue reports, joined by hour and zone, with zone attributes."""
+    g = green.withColumnsRenamed({"amount": "green_amount", "number_records": "green_number_records"})
+    y = yellow.withColumnsRenamed({"amount": "yellow_amount", "number_records": "yellow_number_records"})
     both = g.join(y, ["hour", "zone"], "full_outer")
     lookup = bounded_broadcast(
         zones.select(
@@ -116,6 +119,26 @@ def revenue_report(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, out:
     return _materialize(spark, report, "revenue_report", out)
 
 
+#: Files of a saved report, each with the hours and zones of one hash range.
+REPORT_BUCKETS = 16
+
+
+def save_for_joins(report: DataFrame, table: str, path: str, keys=("hour", "zone"), buckets: int = REPORT_BUCKETS) -> DataFrame:
+    """Save a report as ``table``, bucketed and sorted by ``keys``: reports saved alike are joined on them without a shuffle."""
+    writer = report.repartition(buckets, *keys).write.mode("overwrite").option("path", path)
+    writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)
+    return report.sparkSession.table(table)
+
+
+def saved_revenue_report(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, out: str | None = None) -> DataFrame:
+    """Green and yellow revenue side by side, from two reports that are saved once and joined as often as needed."""
+    root, saved = out or workspace(spark, "saved_revenue"), []
+    for service, read in (("green", tables.green), ("yellow", tables.yellow)):
+        hourly = hourly_zone_revenue_frame(read(spark, data_dir), PICKUP_COLUMN[service], since)
+        saved.append(save_for_joins(hourly, f"{service}_hourly_revenue", f"{root}/{service}"))
+    return side_by_side(*saved, tables.zones(spark, data_dir))
+
+
 REVENUE_REPORT_SQL = """
 WITH g AS (
   SELECT date_trunc('hour', lpep_pickup_datetime) AS hour, PULocationID AS zone,

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ridewise.plans import fhv_warehouse, model_build, zone_history
+from ridewise.functions.rides import valid_rides
+from ridewise.plans import fhv_warehouse, model_build, reports, zone_history
 from ridewise.sources import tables
+from ridewise.streaming import avro
 
 from .conftest import data_dir
+from .oracle import assert_same_rows, duckdb_result
 
 
 def test_a_failed_build_keeps_the_earlier_tables(spark, tmp_path, monkeypatch):
@@ -61,3 +64,28 @@ def test_filters_on_either_key_skip_most_files(spark, small_dir):
     assert found.files_total.nunique() == 1 and 32 <= found.files_total[0] <= 64
     for _, own in found.groupby("filter_column"):
         assert own.rows.sum() == rows and own.files.mean() <= own.files_total.iloc[0] / 4
+
+
+def test_saved_reports_join_without_a_shuffle(spark, small_dir):
+    found = reports.saved_revenue_report(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert_same_rows(found, duckdb_result(reports.REVENUE_REPORT_SQL, small_dir))
+
+
+def test_layouts_hold_the_same_rows_and_touch_fewer_files(spark, small_dir):
+    found = {r.layout: r for r in fhv_warehouse.layout_comparison(spark, small_dir).collect()}
+    in_quarter = F.to_date("dropoff_datetime").between("2019-01-01", "2019-03-31")
+    rows = tables.fhv(spark, small_dir).where(in_quarter & F.col("dispatching_base_num").isin(*fhv_warehouse.DEFAULT_BASES)).count()
+    assert len(found) == 3 and {r.matching_rows for r in found.values()} == {rows}
+    for name, row in found.items():
+        assert row.matched_files <= row.pruned_files <= row.total_files and row.matched_bytes <= row.pruned_bytes <= row.total_bytes
+        assert name == "unpartitioned" or row.pruned_files < row.total_files
+
+
+def test_avro_gives_rides_back(spark, small_dir):
+    columns = ["topic", "partition", "offset", "vendor_id", "passenger_count", "payment_type"]
+    amounts = [F.col(name).cast("float").alias(name) for name in ("trip_distance", "total_amount")]
+    expected = valid_rides(spark.read.parquet(f"{small_dir}/ride_messages.parquet")).select(*columns, *amounts)
+    found = avro.ride_avro_roundtrip(spark, small_dir).select(*columns, *amounts)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
