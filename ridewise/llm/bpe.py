@@ -19,6 +19,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 from operator import add
 from struct import pack
@@ -34,6 +35,8 @@ from ridewise.llm.common import chunks_of_texts, read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and pieces of words, that a task remembers before it starts anew.
 WORDS_KEPT = 200_000
+#: Letters of a fragment beyond which pairs to merge are kept in a heap.
+LONG_PIECE = 300
 _SPACE = regex.compile(r"\p{White_Space}+")
 #: Characters that str.split() takes for blanks though Unicode's White_Space doesn't.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -84,6 +87,8 @@ class WordEncoder:
         symbols = list(piece)
         if ends_word:
             symbols[-1] += self.end
+        if len(symbols) > LONG_PIECE:
+            return [self.ids[s] for s in self._merged_by_heap(symbols)]
         rank, never = self.ranks.get, len(self.ranks)
         ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
         while ranks and (best := min(ranks)) < never:
@@ -96,6 +101,25 @@ class WordEncoder:
                 ranks[at] = rank((symbols[at], symbols[at + 1]), never)
         return [self.ids[s] for s in symbols]
 
+    def _merged_by_heap(self, symbols: list[str]) -> list[str]:
+        """The same merges for a very long fragment, in a time that grows little faster than its length."""
+        rank, end = self.ranks.get, len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(r, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
+        heapify(heap)
+        while heap:
+            found, i = heappop(heap)
+            j = after[i]
+            if j == end or rank((symbols[i], symbols[j])) != found:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j], after[i] = symbols[i] + symbols[j], "", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < end and (r := rank((symbols[a], symbols[b]))) is not None:
+                    heappush(heap, (r, a))
+        return [s for s in symbols if s]
+
     def _part(self, part: str) -> list[int]:
         shown = part if part.isascii() and part.isprintable() else "".join(map(self.letters.__getitem__, part.encode()))
         *inner, last = self.fragments(shown)

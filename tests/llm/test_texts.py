@@ -29,6 +29,15 @@ def test_word_encoding_equals_the_tokenizers_library(spark):
         assert row.x.ids == ids and row.x.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_very_long_words_are_encoded_alike():
+    draw = random.Random(7)
+    own = bpe.WordEncoder(bpe.read_definition())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    for letters, length in (("abcdefghijklmnopqrstuvwxyz", 5000), ("ab", 3000), ("e", 1001), ("thein", 400_000)):
+        word = "".join(draw.choices(letters, k=length))
+        assert own.texts(word)[0].tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_language_model(spark):
     draw = random.Random(2)
     rows = [(i, " ".join(draw.choice("red green blue".split()) + " " + draw.choice("cat dog".split()) for _ in range(40))) for i in range(80)]
