@@ -20,7 +20,6 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import repeat
 from operator import add
 from struct import pack
 
@@ -34,7 +33,7 @@ from ridewise.llm.common import chunks_of_texts, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and pieces of words, that a task remembers before it starts anew.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 400_000
 #: Letters of a fragment beyond which pairs to merge are kept in a heap.
 LONG_PIECE = 300
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -72,7 +71,8 @@ class WordEncoder:
         #: Pairs of bytes that stand next to each other in no token.
         self.cuts = {a + b for a in letters for b in letters} - {a + b for a, b in inside}
         self.words: dict[str, tuple[bytes, str]] = {}
-        self.pieces: dict[tuple[str, bool], list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
+        self.endings: dict[str, list[int]] = {}
 
     def fragments(self, part: str) -> list[str]:
         """``part`` cut between all pairs of bytes that no token holds."""
@@ -124,11 +124,16 @@ class WordEncoder:
         shown = part if part.isascii() and part.isprintable() else "".join(map(self.letters.__getitem__, part.encode()))
         *inner, last = self.fragments(shown)
         out: list[int] = []
-        for key in [*zip(inner, repeat(False)), (last, True)]:
-            if (ids := self.pieces.get(key)) is None:
-                self.pieces[key] = ids = self.merge(*key)
+        for piece in inner:
+            if (ids := self.pieces.get(piece)) is None:
+                self.pieces[piece] = ids = self.merge(piece, False)
             out += ids
-        return out
+        # whole words are remembered anyway, so the last fragment is only worth it if it isn't one
+        if not inner:
+            return self.merge(last, True)
+        if (ids := self.endings.get(last)) is None:
+            self.endings[last] = ids = self.merge(last, True)
+        return out + ids
 
     def word(self, word: str) -> list[int]:
         """The ids of a text without white space."""
@@ -157,9 +162,10 @@ class WordEncoder:
                 ids = self.word(word)
                 known[word] = found = pack(f"<{len(ids)}I", *ids), self.decode(ids)
             out.append(found)
-        if len(known) > WORDS_KEPT or len(self.pieces) > WORDS_KEPT:
+        if len(known) > WORDS_KEPT or len(self.pieces) + len(self.endings) > WORDS_KEPT:
             known.clear()
             self.pieces.clear()
+            self.endings.clear()
         return np.frombuffer(b"".join([x[0] for x in out]), "<u4"), " ".join([x[1] for x in out if x[0]])
 
 
