@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -142,7 +143,43 @@ def test_pages(spark):
     found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
     assert len(found) == len(rows)
     assert {r.page_id: r.text for r in found} == {1: "A & B one two three", 2: "A day at sea", 3: "A day at home", 4: "", 5: "", 6: "Unclosed text"}
-    assert html_text.shared_lines(list("abcbd"), list("bcxbd")) == {1, 2, 3, 4}
+    assert html_text.main_texts(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    assert html_text.shared_lines(["a b"] * 2, ["b", "a b", "a b"]) == {0, 1}
+    draw = random.Random(2)
+    for _ in range(300):
+        a, b = ([draw.choice("abcd") for _ in range(draw.randrange(12))] for _ in range(2))
+        lengths = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                lengths[i + 1][j + 1] = lengths[i][j] + 1 if x == y else max(lengths[i][j + 1], lengths[i + 1][j])
+        found = html_text.shared_lines(a, b)
+        rest = iter(b)
+        assert len(found) == lengths[-1][-1] and all(a[i] in rest for i in sorted(found))
+
+
+def test_nearest_page_tells_furniture_from_text(spark, monkeypatch):
+    page = "<body><div>Site of Ann</div><div><p>{0} begins</p><p>A line they share</p><p>{0} ends</p><p>Write to Ann</p></div><div>All rights reserved</div>"
+    cards = "<article>Read this as well</article><article><p>{0} begins</p><p>A line they share</p></article>"
+    rows = [(i, f"http://a.example/n/{i}", page.format(f"Text {i}")) for i in range(24)]
+    rows += [(100 + i, f"http://b.example/n/{i}", cards.format(f"Text {i}")) for i in range(24)]
+    rows += [(200, "http://a.example/n/3?again", rows[3][2]), (201, "http://c.example/n", page.format("One")), (202, "http://c.example/n", page.format("One")), (203, "http://d.example/n/4", None)]
+    expected = {i: f"Text {i} begins A line they share Text {i} ends" for i in range(24)} | {100 + i: f"Text {i} begins A line they share" for i in range(24)}
+    expected |= dict.fromkeys([201, 202], "Site of Ann One begins A line they share One ends Write to Ann All rights reserved") | {200: expected[3], 203: ""}
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("of the input")).withColumn("range", F.lit(1))
+    for partitions, pages in [(1, 1000), (7, 1000), (5, 6), (24, 1)]:
+        monkeypatch.setattr(html_text, "RANGE_PAGES", pages)
+        assert {r.page_id: r.text for r in html_text.main_texts(frame.repartition(partitions)).collect()} == expected
+
+
+def test_odd_markup_takes_linear_time():
+    start = time.process_time()
+    for page in ["<a " * 200_000, "<p x=\"" * 100_000, "<p " + "a" * 500_000 + ">x", "<p " + "a" * 500_000, "<i>" * 100_000 + "</b></i>" * 100_000, "</script " * 100_000, "<script></script" * 50_000, "<!x" * 200_000]:
+        html_text.page_lines(page)
+    assert time.process_time() - start < 20
+    assert html_text.page_lines("<p title=it's>one<p hidden>two</p><p title='>'>three")[0] == ["one", "three"]
 
 
 def test_titles_in_an_article_are_no_furniture():
