@@ -4,18 +4,20 @@ Benchmark items are cut into passages, weighted by TF-IDF with document counts
 over the whole corpus, and factored by randomised singular value decompositions
 that run as Spark tasks, one for each block of passages.  Windows of every
 document are projected into the same spaces, and close ones by cosine become
-candidates.  A candidate is a leak if the longest common subsequence of words
-covers nearly all of the item, or most of it together with its whole answer,
-which is the item's last sentence.  An item of one sentence has no answer apart:
-most of it has to stand in a run of words about as long as the item.
-
-Blocks hold no more passages than a space has dimensions, so that no item is lost
-to a rank that is too low.  A pass over the documents takes a bounded number of
-items; a larger benchmark takes more passes.
-
-Defined results: null and empty texts hold no leak.  Items that are null or have
-fewer than five words are too common to tell a leak and match nothing.  Repeated
-items are each reported.  Further columns pass through untouched.
+candidates.  A candidate is a leak if a run of its words about as long as the
+item has nearly all of the item in order (by the longest common subsequence), or
+most of it together with its whole answer, which is the item's last sentence.  An
+item of one sentence has no answer apart, so most of it is enough.
+
+A space has fewer dimensions than its block has passages.  Passages that it
+hardly represents are factored again among themselves, so none is lost to a rank
+that is too low.  A pass over the documents takes a bounded number of items; a
+larger benchmark takes more passes.
+
+Defined results: null and empty texts hold no leak.  Items of fewer than five
+words are found as exact runs of words, whatever stands around them.  Items that
+are null or have no word match nothing.  Repeated items are each reported.
+Further columns pass through untouched.
 """
 
 from __future__ import annotations
@@ -35,8 +37,12 @@ from ridewise.llm.common import WordIds, ascii_words, chunks_of_texts, read_tabl
 
 #: Dimensions of a latent space, and passages factored together.
 RANK = 128
+BLOCK_PASSAGES = 4 * RANK
+#: Share of a passage's squared length that a space has to keep; less than ``RANK / BLOCK_PASSAGES``, which the mean passage keeps.
+REPRESENTED = 0.2
 PASSAGE_WORDS = 48
 WINDOW_WORDS = 32
+#: Items with fewer words are looked for as exact runs.
 MIN_ITEM_WORDS = 5
 #: Bytes of benchmark text that one pass over the documents looks for, about.
 PASS_BYTES = 2 << 20
@@ -85,12 +91,12 @@ class Space:
 
 @dataclass
 class Benchmark:
-    """Number 0 stands for all words that no item has."""
+    """Number 0 stands for all words that no item has; ``runs`` has the ids of short items by their words."""
 
     numbers: dict[bytes, int]
-    weights: np.ndarray
     items: list[Item]
     spaces: list[Space]
+    runs: dict[tuple[int, ...], list[int]]
 
 
 def common_length(item: list[int], words: list[int]) -> int:
@@ -116,13 +122,16 @@ def closest_length(item: list[int], words: list[int]) -> int:
     return max(common_length(item, words[at : at + wide]) for at in range(0, max(len(words) - wide, 0) + step, step))
 
 
-def _is_leak(item: Item, share: float, near: list[int]) -> bool:
-    """Whether words ``near`` a candidate, which have ``share`` of the item's in common, hold the item."""
-    if share >= COPIED or share < PARAPHRASED:
-        return share >= COPIED
-    if item.answer:
-        return common_length(item.answer, near) == len(item.answer)
-    return closest_length(item.words, near) >= max(PARAPHRASED * len(item.words), PARAPHRASE_WORDS)
+def held_share(item: Item, words: list[int]) -> float:
+    """The share of the item that a run of ``words`` about as long holds, or 0 if that makes no leak."""
+    size = len(item.words)
+    if common_length(item.words, words) < PARAPHRASED * size:
+        return 0.0
+    held = closest_length(item.words, words)
+    if held >= COPIED * size:
+        return held / size
+    told = closest_length(item.answer, words) == len(item.answer) if item.answer else held >= PARAPHRASE_WORDS
+    return held / size if told and held >= PARAPHRASED * size else 0.0
 
 
 def _document_counts(documents: DataFrame, numbers: dict[bytes, int]) -> tuple[int, np.ndarray]:
@@ -160,7 +169,7 @@ def _spaces(spark: SparkSession, items: list[Item], weights: np.ndarray) -> list
     rows = []
     for i, item in enumerate(items):
         parts = -(-len(item.words) // PASSAGE_WORDS)
-        rows += [(len(rows) // RANK, i, [int(w) for w in part]) for part in np.array_split(item.words, parts)]
+        rows += [(len(rows) // BLOCK_PASSAGES, i, [int(w) for w in part]) for part in np.array_split(item.words, parts)]
     shared = spark.sparkContext.broadcast(weights)
 
     def factor(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
@@ -168,13 +177,29 @@ def _spaces(spark: SparkSession, items: list[Item], weights: np.ndarray) -> list
         matrix = np.zeros((len(block), len(words)))
         for row, part in zip(matrix, block.words):
             np.add.at(row, np.searchsorted(words, part), shared.value[part])
-        basis = randomised_svd(matrix, RANK)
-        found = matrix @ basis
-        length = np.linalg.norm(found, axis=1)
-        found /= length[:, None]
-        least = WEIGHT_SHARE * length * np.minimum(1, WINDOW_WORDS / block.words.map(len).to_numpy())
-        reach = (matrix * shared.value[words] / (length * least)[:, None]).max(axis=0)
-        return pd.DataFrame({"words": [words], "reach": [reach], "basis": [(basis * shared.value[words, None]).ravel()], "passages": [found.ravel()], "items": [block.item.to_numpy()], "least": [least]})
+        length = np.linalg.norm(matrix, axis=1)
+        least = WEIGHT_SHARE * np.minimum(1, WINDOW_WORDS / block.words.map(len).to_numpy())
+        weight = shared.value[words]
+        spaces, left = [], np.arange(len(block))
+        while len(left):
+            unit = matrix[left] / length[left, None]
+            basis = randomised_svd(unit, RANK)
+            found = unit @ basis
+            kept = np.linalg.norm(found, axis=1)
+            good = kept**2 >= REPRESENTED
+            own = left[good]
+            spaces.append(
+                {
+                    "words": words,
+                    "reach": (matrix[own] * weight / (length**2 * least)[own, None]).max(axis=0),
+                    "basis": (basis * weight[:, None]).ravel(),
+                    "passages": (found / kept[:, None])[good].ravel(),
+                    "items": block.item.to_numpy()[own],
+                    "least": (least * length)[own] * kept[good],
+                }
+            )
+            left = left[~good]
+        return pd.DataFrame(spaces)
 
     frame = spark.createDataFrame(rows, "block int, item long, words array<long>")
     spaces = []
@@ -191,17 +216,22 @@ def _spaces(spark: SparkSession, items: list[Item], weights: np.ndarray) -> list
 
 def _prepare(documents: DataFrame, rows: list) -> Benchmark | None:
     numbers, items = WordIds({b"": 0}), []
+    runs: dict[tuple[int, ...], list[int]] = {}
     for item_id, text in rows:
         words = numbers.of(words_of(text.encode())).tolist()
         sentences = [s for s in map(words_of, re.split(rb"[.!?\n]+", text.encode())) if s]
         if len(words) >= MIN_ITEM_WORDS:
             items.append(Item(item_id, words, numbers.of(sentences[-1]).tolist() if len(sentences) > 1 else []))
-    if not items:
+        elif words:
+            runs.setdefault(tuple(words), []).append(item_id)
+    if not items and not runs:
         return None
     plain = {word: i for word, i in numbers.items() if i}
+    if not items:
+        return Benchmark(plain, [], [], runs)
     total, counts = _document_counts(documents, plain)
     weights = np.maximum(-np.log(np.maximum(counts / max(total, 1), 1 / RARE)), 0.1)
-    return Benchmark(plain, weights, items, _spaces(documents.sparkSession, items, weights))
+    return Benchmark(plain, items, _spaces(documents.sparkSession, items, weights), runs)
 
 
 def _windows(reach: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,6 +261,20 @@ def _candidates(space: Space, numbers: np.ndarray, a: np.ndarray, b: np.ndarray)
             yield block + int(window), int(passage), float(cosines[window, passage])
 
 
+def _short_items(runs: dict[tuple[int, ...], list[int]], numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, position, item id) of the short items, each at one place in a text."""
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    for n in sorted({len(run) for run in runs}):
+        at = np.arange(max(len(numbers) - n + 1, 0))
+        for nth in range(n):
+            at = at[np.isin(numbers[at + nth], [run[nth] for run in runs if len(run) == n])]
+        at = at[text[at] == text[at + n - 1]]
+        places = np.column_stack([text[at], *(numbers[at + nth] for nth in range(n))])
+        for i in np.unique(places, axis=0, return_index=True)[1]:
+            for item_id in runs.get(tuple(places[i, 1:].tolist()), ()):
+                yield int(text[at[i]]), int(at[i]), item_id
+
+
 def find_leaks(benchmark: Benchmark, texts: list[bytes]) -> list[list[dict]]:
     """The items that each text holds, with the share of their words in common and the cosine."""
     seen = [words_of(t) for t in texts]
@@ -244,12 +288,17 @@ def find_leaks(benchmark: Benchmark, texts: list[bytes]) -> list[list[dict]]:
         for window, passage, cosine in _candidates(space, numbers, a, b):
             number, row = int(space.items[passage]), int(text[window])
             item, first = benchmark.items[number], int(starts[row])
+            known = found[row].get(number, {"share": 0.0})["share"]
+            if known == 1:
+                continue
             size = len(item.words)
-            near = numbers[max(first, a[window] - size) : min(first + lengths[row], b[window] + size)].tolist()
-            share = common_length(item.words, near) / size
-            if _is_leak(item, share, near) and share > found[row].get(number, {"share": 0})["share"]:
+            share = held_share(item, numbers[max(first, a[window] - size) : min(first + lengths[row], b[window] + size)].tolist())
+            if share > known:
                 found[row][number] = {"item_id": item.item_id, "share": share, "cosine": cosine, "word": int(a[window]) - first}
-    return [list(x.values()) for x in found]
+    leaks = [list(x.values()) for x in found]
+    for row, at, item_id in _short_items(benchmark.runs, numbers, lengths):
+        leaks[row].append({"item_id": item_id, "share": 1.0, "cosine": 1.0, "word": at - int(starts[row])})
+    return leaks
 
 
 def _searcher(spark: SparkSession, benchmark: Benchmark):

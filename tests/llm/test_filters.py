@@ -150,6 +150,40 @@ def test_leaks_of_one_sentence(spark, documents):
     assert [(r.doc_id, r.item_id) for r in found] == [(300, 7)] and found[0].share == pytest.approx(13 / 15)
 
 
+def test_scattered_words_are_no_copy_and_short_items_are_exact_runs(spark):
+    item = "Where is the old red bridge"
+    texts = [
+        "where are they now is what the man asked of his old and very tired friend in a red coat by the small bridge",
+        f"Tell me. {item.upper()}?",
+        "It is not so. No, said Ann",
+        "So it is",
+        "is it so",
+        None,
+        "",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "It is!"), (3, "so it is"), (4, "..."), (5, "it, is")], "item_id long, text string")
+    for items, expected in [(benchmark, {(1, 1), (2, 2), (2, 5), (3, 2), (3, 3), (3, 5)}), (benchmark.where("item_id = 3"), {(3, 3)})]:
+        found = rows.select("doc_id", F.explode(decontamination.leaks(rows, items)).alias("x")).select("doc_id", "x.item_id").collect()
+        assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_latent_search_recalls_what_comparing_everything_finds(spark):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(4000)]
+    usual = [1 / (i + 5) for i in range(len(words))]
+    items = [draw.choices(words, usual, k=draw.randrange(12, 70)) for _ in range(700)]
+    texts = []
+    for item in draw.sample(items, 150):
+        changed = [draw.choice(words) if draw.random() < 0.15 else w for w in item]
+        texts.append(draw.choices(words, usual, k=60) + changed + draw.choices(words, usual, k=60))
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {tuple(r) for r in rows.select("doc_id", F.explode(decontamination.leaks(rows, benchmark)).alias("x")).select("doc_id", "x.item_id").collect()}
+    every = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if decontamination.held_share(decontamination.Item(j, item, []), text)}
+    assert len(every) > 100 and len(found & every) >= 0.95 * len(every)
+
+
 def test_common_length_equals_table():
     draw = random.Random(1)
     for _ in range(200):
