@@ -3,9 +3,10 @@
 Each language has a model of order 4 over the characters of its words.  The
 n-grams of all languages share sorted arrays, so one binary search finds an
 n-gram's weights for every language.  The arrays are keyed by the n-grams
-themselves, 16 bits a character, so they don't share weights at any corpus size.  A text gets the language with
-the lowest cross-entropy per character.  It is rejected when even that is
-higher than the model expects of a text of its length.
+themselves, 16 bits a character, so n-grams never share weights.  A language is
+learnt from a bounded number of labelled documents, which bounds the arrays.  A
+text gets the language with the lowest cross-entropy per character.  It is
+rejected when even that is higher than the model expects of a text of its length.
 
 Defined results: a text that is null, empty or without a letter has language
 ``und``, score 0 and is rejected.  Rows without a language or text teach
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from ridewise.llm.common import WordIds, chunks_of_texts, fold, kept, read_table, sums_by_length
 
 ORDER = 4
+#: Labelled documents of each language to learn from, about, at most.  This bounds the models, which every task holds.
+TRAINING_ROWS = 20_000
 #: Words that a task remembers before it starts anew.
 WORDS_KEPT = 400_000
 PAD, END = "\x01", "\x02"
@@ -225,9 +228,15 @@ def _verdicts(m: LanguageModels, total: np.ndarray, n: np.ndarray, margin: float
     )
 
 
-def training_rows(documents: DataFrame) -> DataFrame:
-    """The documents that may teach a model: all but fold 0."""
-    return documents.where(fold(F.col("doc_id")) != 0)
+def training_rows(documents: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """The documents that teach a model: outside fold 0, about ``most`` of each language, taken by the hash of their id."""
+    known = documents.where(fold(F.col("doc_id")) != 0).where("lang is not null and text is not null")
+    counts = known.groupBy("lang").count().where(F.col("count") > most).collect()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    enough = F.lit(1.0)
+    for lang, count in counts:
+        enough = F.when(F.col("lang") == lang, most / count).otherwise(enough)
+    return known.where(drawn < enough)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

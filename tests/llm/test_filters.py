@@ -43,6 +43,14 @@ def test_language_without_training_rows(spark, documents):
     assert language_id.keep_identified(spark, documents.limit(0), documents).columns == documents.columns
 
 
+def test_training_rows_are_bounded_by_language(spark):
+    rows = [(i, "text", "xa" if i % 10 else "xb") for i in range(5000)] + [(5001, None, "xa"), (5002, "text", None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    every, some = (dict(language_id.training_rows(frame, most).groupBy("lang").count().collect()) for most in (10_000, 1000))
+    assert set(every) == {"xa", "xb"} and sum(every.values()) == pytest.approx(4000, rel=0.1)
+    assert some["xb"] == every["xb"] and some["xa"] == pytest.approx(1000, rel=0.15)
+
+
 def test_kneser_ney_probabilities_sum_to_one(spark):
     models = language_id.learn(spark.createDataFrame([("aab aba abb baa", "x")], "text string, lang string"))
     context = [1, ord("a"), ord("b")]
