@@ -48,6 +48,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++
 #: Pages in a range, about, and ranges at most.
 RANGE_PAGES = 1000
 MOST_RANGES = 10_000
+#: Keys drawn for each range, so that ranges come out about even.
+DRAWN = 8
 #: Characters of text in a batch of results, about.
 BATCH_CHARS = 4 << 20
 #: Elements whose content is no markup.
@@ -261,17 +263,22 @@ def _placer(cuts: list[str], guests: dict[str, list[int]]):
     return place
 
 
-def _ranged(pages: DataFrame) -> DataFrame:
-    """The rows of ``pages`` with their ``range``; those at its edges come once more as guests of the range beside it."""
+def _ranged(pages: DataFrame) -> tuple[int, DataFrame]:
+    """The number of ranges, and the rows of ``pages`` with their ``range``.
+
+    Rows at the edges of a range come once more as guests of the range beside it.
+    """
     every = max(RANGE_PAGES, -(-pages.count() // MOST_RANGES))
-    cuts = sorted({row.key for row in pages.where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("key").collect()})
+    drawn = pages.where(F.pmod(F.xxhash64("key"), F.lit(max(every // DRAWN, 1))) == 0).select("key").collect()
+    cuts = sorted({row.key for row in drawn})[DRAWN - 1 :: DRAWN]
     own = _placer(cuts, {})(F.col("key"))[0]
     edges = pages.select("key", own.alias("range")).groupBy("range").agg(F.min("key").alias("first"), F.max("key").alias("last")).orderBy("range").collect()
     guests: dict[str, list[int]] = {}
     for one, two in pairwise(edges):
         guests.setdefault(one["last"], []).append(two["range"])
         guests.setdefault(two["first"], []).append(one["range"])
-    return pages.select("*", F.posexplode(_placer(cuts, guests)(F.col("key"))).alias("nth", "range")).withColumn("is_guest", F.col("nth") > 0)
+    placed = pages.select("*", F.posexplode(_placer(cuts, guests)(F.col("key"))).alias("nth", "range"))
+    return len(cuts) + 1, placed.withColumn("is_guest", F.col("nth") > 0)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -284,8 +291,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*://[^/?#]*)?([^?#]*)", 1).alias("path"),
     ).withColumn("key", F.concat_ws("\0", "host", "path", url, F.col("page_id").cast("string")))
-    parsed = _ranged(placed).select("range", "key", "is_guest", "page_id", "url", "host", "path", _lines("html").alias("found"))
-    ordered = parsed.select("*", "found.*").drop("found").repartition("range").sortWithinPartitions("range", "key")
+    ranges, ranged = _ranged(placed)
+    parsed = ranged.select("range", "key", "is_guest", "page_id", "url", "host", "path", _lines("html").alias("found"))
+    ordered = parsed.select("*", "found.*").drop("found").repartitionById(ranges, F.col("range")).sortWithinPartitions("range", "key")
     return ordered.mapInArrow(_texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
 
 

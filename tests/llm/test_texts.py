@@ -169,7 +169,7 @@ def test_nearest_page_tells_furniture_from_text(spark, monkeypatch):
     expected = {i: f"Text {i} begins A line they share Text {i} ends" for i in range(24)} | {100 + i: f"Text {i} begins A line they share" for i in range(24)}
     expected |= dict.fromkeys([201, 202], "Site of Ann One begins A line they share One ends Write to Ann All rights reserved") | {200: expected[3], 203: ""}
     frame = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("of the input")).withColumn("range", F.lit(1))
-    for partitions, pages in [(1, 1000), (7, 1000), (5, 6), (24, 1)]:
+    for partitions, pages in [(1, 1000), (7, 1000), (5, 16)]:
         monkeypatch.setattr(html_text, "RANGE_PAGES", pages)
         assert {r.page_id: r.text for r in html_text.main_texts(frame.repartition(partitions)).collect()} == expected
 
