@@ -9,6 +9,7 @@ files is written last: a run that stops midway is simply repeated by the next on
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,20 @@ def _changed_files(spark: SparkSession, root: str, loaded: DataFrame) -> DataFra
     return known.join(loaded, ["file_name", "length", "modified"], "left_anti")
 
 
-def _common_columns(judged: DataFrame, service: str) -> DataFrame:
+def _judged(spark: SparkSession, paths: list[str], root: str, service: str) -> DataFrame:
+    """Every line of landing files of ``service``: its place and kind, what is wrong with it, and the columns of a trip."""
+    text = spark.read.option("lineSep", "\n").text(paths)
+    judged = classify_lines(with_file_position(text, root).withColumn("_pos", F.monotonically_increasing_id()), service)
     amount = F.col("total_amount") if service != "fhv" else F.lit(None).cast("double")
-    return judged.where("kind = 'good'").select(
+    return judged.select(
         F.lit(service).alias("service"),
         period_of(F.col("file_name")).alias("source_month"),
         "file_name",
+        "_block",
+        "_pos",
+        "kind",
+        "reason",
+        F.when(F.col("kind") == "bad", F.col("line")).alias("line"),
         F.col(PICKUP_COLUMN[service]).alias("pickup_datetime"),
         F.col(DROPOFF_COLUMN[service]).alias("dropoff_datetime"),
         F.col("PULocationID").alias("pickup_location_id"),
@@ -54,12 +63,14 @@ def _folder(path: str, *values: str) -> str:
     return "/".join([path, *(f"{key}={value}" for key, value in zip(FILE_KEYS, escaped))])
 
 
-def _replace(rows: DataFrame, path: str, files: set[tuple[str, str, str]]) -> None:
-    """Put ``rows`` in place of all that ``path`` has of ``files``."""
+def _replace(rows: DataFrame, path: str, columns: str, emptied: list[str]) -> None:
+    """Put ``rows`` in place of what ``path`` has of their files, and nothing in place of what it has of ``emptied`` files."""
     write_partitioned(rows, path, FILE_KEYS, dynamic=True)
-    written = {tuple(r) for r in rows.select(FILE_KEYS).distinct().collect()}
-    for emptied in files - written:  # an overwrite leaves the folders of files that have no rows any more
-        rows.limit(0).drop(*FILE_KEYS).write.mode("overwrite").parquet(_folder(path, *emptied))
+    if emptied:  # an overwrite leaves the folders of files that have no rows any more
+        old = _read(rows.sparkSession, path, columns).where(F.col("file_name").isin(emptied))
+        for folder in old.select(FILE_KEYS).distinct().collect():
+            values = [value or "__HIVE_DEFAULT_PARTITION__" for value in folder]
+            rows.limit(0).drop(*FILE_KEYS).write.mode("overwrite").parquet(_folder(path, *values))
 
 
 def refresh_trips(spark: SparkSession, landing_root: str, table: str, quarantine: str, loaded: str) -> int:
@@ -76,28 +87,31 @@ def refresh_trips(spark: SparkSession, landing_root: str, table: str, quarantine
     changed = _changed_files(spark, root, before).collect()
     if not changed:
         return 0
-    trips, rejects, files = None, None, set()
-    for service in SERVICE_COLUMNS:
-        own = [r for r in changed if r.file_name.startswith(f"{service}/")]
-        if own:
-            text = spark.read.option("lineSep", "\n").text([r.path for r in own])
-            judged = classify_lines(with_file_position(text, root).withColumn("_pos", F.monotonically_increasing_id()), service)
-            names = number_lines(judged.where("kind = 'bad'"), judged)
-            bad = names.select(F.lit(service).alias("service"), period_of(F.col("file_name")).alias("source_month"), "file_name", "line_no", "reason", "line")
-            good = _common_columns(judged, service)
-            trips, rejects = (good, bad) if trips is None else (trips.unionByName(good), rejects.unionByName(bad))
-            files |= {(service, (re.findall(r"\d{4}-\d{2}", r.file_name) or ["__HIVE_DEFAULT_PARTITION__"])[0], r.file_name) for r in own}
-    _replace(trips, table, files)
-    _replace(rejects, quarantine, files)
+    paths = {service: [r.path for r in changed if r.file_name.startswith(f"{service}/")] for service in SERVICE_COLUMNS}
+    judged = reduce(DataFrame.unionByName, [_judged(spark, own, root, service) for service, own in paths.items() if own])
+    judged = judged.persist()  # judging a line costs far more than keeping what a trip needs of it
+    try:
+        kinds = {(r.file_name, r.kind) for r in judged.select("file_name", "kind").distinct().collect()}
+        good, bad = (judged.where(F.col("kind") == kind) for kind in ("good", "bad"))
+        for kind, rows, path, columns in (("good", good, table, TRIPS), ("bad", number_lines(bad, judged), quarantine, REJECTS)):
+            names = [c.split()[0] for c in columns.split(", ")]
+            emptied = [r.file_name for r in changed if (r.file_name, kind) not in kinds]
+            _replace(rows.select(*FILE_KEYS, *names), path, columns, emptied)
+    finally:
+        judged.unpersist()
     rows = [(r.file_name, r.length, r.modified) for r in changed]
     spark.createDataFrame(rows, _LOADED).coalesce(1).write.mode("append").parquet(loaded)
     return len(rows)
 
 
+def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    return spark.read.schema(f"{columns}, {_KEYS}").parquet(path)
+
+
 def refreshed_trips(spark: SparkSession, table: str) -> DataFrame:
     names = [f.split()[0] for f in f"{_KEYS}, {TRIPS}".split(", ")]
-    return spark.read.schema(f"{TRIPS}, {_KEYS}").parquet(table).select(names)
+    return _read(spark, table, TRIPS).select(names)
 
 
 def rejected_lines(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.schema(f"{REJECTS}, {_KEYS}").parquet(quarantine)
+    return _read(spark, quarantine, REJECTS)

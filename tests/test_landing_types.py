@@ -70,5 +70,21 @@ def test_refresh_replaces_only_files_sent_again(spark, root):
     assert state() == ([(late, 7), (one, 9), (two, 5)], [])
 
 
+def test_refresh_takes_as_many_jobs_for_many_clean_files_as_for_few(spark, root):
+    def jobs(month: str, files: int) -> int:
+        for i in range(files):
+            put(root, f"fhv/2019/{month}/fhv_tripdata_2019-{month}_{i:03}.csv", [header_of("fhv"), GOOD.format(i)])
+        out = workspace(spark, "refresh_jobs")
+        spark.sparkContext.setJobGroup(out, "refresh")
+        try:
+            assert refresh.refresh_trips(spark, f"{root}", f"{out}/trips", f"{out}/rejects", f"{out}/loaded") >= files
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert refresh.rejected_lines(spark, f"{out}/rejects").count() == 0
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(out))
+
+    assert jobs("01", 2) == jobs("02", 12)
+
+
 def _files(path: str) -> list[str]:
     return [os.path.join(folder, name) for folder, _, names in os.walk(local_path(path)) for name in names]
