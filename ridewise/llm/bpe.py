@@ -34,6 +34,8 @@ from ridewise.llm.common import chunks_of_texts, read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and pieces of words, that a task remembers before it starts anew.
 WORDS_KEPT = 400_000
+#: Bytes of text, about, whose ids and decoded texts a task holds at once.
+CHUNK_BYTES = 2 << 20
 #: Letters of a fragment beyond which pairs to merge are kept in a heap.
 LONG_PIECE = 300
 _SPACE = regex.compile(r"\p{White_Space}+")
@@ -195,11 +197,12 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = encoder(shared.value)
         for column in columns:
-            rows = [own.texts(t or "") for t in column.to_pylist()]
-            ids = pa.array([x[0].astype(np.int32) for x in rows], pa.list_(pa.int32()))
-            yield pa.StructArray.from_arrays([ids, pa.array([x[1] for x in rows], pa.string())], ["ids", "decoded"])
+            for texts in chunks_of_texts((t.as_py() for t in column), CHUNK_BYTES):
+                rows = [own.texts(t.decode()) for t in texts]
+                ids = pa.array([x[0].astype(np.int32) for x in rows], pa.list_(pa.int32()))
+                yield pa.StructArray.from_arrays([ids, pa.array([x[1] for x in rows], pa.string())], ["ids", "decoded"])
 
-    return encode(text)
+    return encode(text.cast("binary"))
 
 
 def digests(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:

@@ -30,6 +30,15 @@ def test_word_encoding_equals_the_tokenizers_library(spark):
         assert row.x.ids == ids and row.x.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_stay_with_their_rows_when_a_batch_is_encoded_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 200)
+    texts = spark.range(500).select("id", F.when(F.col("id") % 7 != 0, F.concat(F.lit("number "), "id")).alias("text"))
+    rows = texts.select("id", "text", bpe.encoded(spark, F.col("text")).alias("x")).collect()
+    assert len(rows) == 500
+    own = bpe.encoder(bpe.read_definition())
+    assert all(r.x.ids == own.texts(r.text or "")[0].tolist() for r in rows)
+
+
 def test_very_long_words_are_encoded_alike():
     draw = random.Random(7)
     own = bpe.WordEncoder(bpe.read_definition())
