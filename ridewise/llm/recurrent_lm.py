@@ -20,6 +20,7 @@ Texts are scored whole; the state is carried from window to window.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -45,10 +46,12 @@ RANKED = 4096
 HIDDEN = 24
 #: Steps that errors are carried back, and texts trained side by side.
 BACK, LANES = 12, 384
-#: Steps whose scores are computed together, over all texts.
-SCORED = 1 << 13
+#: Texts that are scored side by side, and words whose scores are computed together.
+READ, SCORED = 1024, 1 << 12
 #: Weights that are averaged together.
 SLICE = 4096
+#: Weights that are corrected together.
+CACHED = 1 << 14
 #: Shares of the training documents that the passes end at.
 PASSES = (0.02, 0.2, 1.0)
 #: Bytes of text in a group that is scored together, about.
@@ -72,44 +75,59 @@ class GatedNetwork:
     """A GRU over cells with a softmax over the next class and one over its members.
 
     ``inputs`` holds the gates' input for each cell, so that no embedding has to be multiplied.
+    The last row of ``output`` is its bias: states are followed by a 1 where they meet it.
     """
 
     shapes = {
         "inputs": (CELLS, 3 * HIDDEN),
         "recurrent": (HIDDEN, 3 * HIDDEN),
-        "output": (HIDDEN, CLASSES),
-        "bias": (CLASSES,),
+        "output": (HIDDEN + 1, CLASSES),
         "members": (SHARED, HIDDEN, MEMBERS),
         "member_bias": (SHARED, MEMBERS),
     }
 
     def __init__(self, weights: np.ndarray | None = None):
         if weights is None:
-            draw = np.random.default_rng(5)
-            parts = [draw.standard_normal(shape) * (0.0 if name.endswith("bias") else 0.15) for name, shape in self.shapes.items()]
-            weights = np.concatenate([p.ravel() for p in parts])
+            weights = 0.15 * np.random.default_rng(5).standard_normal(sum(map(math.prod, self.shapes.values())))
+            parts = self._parts(weights)
+            parts["output"][-1] = parts["member_bias"][:] = 0
         self.weights = weights.astype(np.float32)
-        at = 0
-        for name, shape in self.shapes.items():
-            size = int(np.prod(shape))
-            setattr(self, name, self.weights[at : at + size].reshape(shape))
-            at += size
+        for name, part in self._parts(self.weights).items():
+            setattr(self, name, part)
         self.moments = np.zeros((2, len(self.weights)), np.float32)
         self.updates = 0
-
-    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what the backward pass needs."""
-        given, own = self.inputs[read], state @ self.recurrent
-        gates = _sigmoid(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])
-        keep, use = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN :] + use * own[:, 2 * HIDDEN :])
-        return new + keep * (state - new), keep, use, new, own[:, 2 * HIDDEN :]
+        self.used: dict[str, np.ndarray] = {}
+
+    def _room(self, name: str, *shape: int) -> np.ndarray:
+        """An array with any content, in memory that the next call for ``name`` uses again: fresh memory costs more than the arithmetic on it."""
+        size = math.prod(shape)
+        if name not in self.used or len(self.used[name]) < size:
+            self.used[name] = np.empty(size, np.float32)
+        return self.used[name][:size].reshape(shape)
+
+    def _parts(self, weights: np.ndarray) -> dict[str, np.ndarray]:
+        """Views of ``weights`` by name."""
+        ends = np.cumsum([math.prod(shape) for shape in self.shapes.values()])
+        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), np.split(weights, ends[:-1]))}
+
+    def step(self, read: np.ndarray, state: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """The next state; ``gates`` takes what the backward pass needs, each gate in one piece of memory."""
+        given = self.inputs.take(read, axis=0, out=self._room("given", len(read), 3 * HIDDEN), mode="clip").reshape(-1, 3, HIDDEN).transpose(1, 0, 2)
+        np.matmul(state, self.recurrent.reshape(HIDDEN, 3, HIDDEN).transpose(1, 0, 2), out=gates[:3])
+        keep, use, own, new = gates
+        gates[:2] += given[:2]
+        _sigmoid(gates[:2])
+        np.multiply(use, own, out=new)
+        new += given[2]
+        np.tanh(new, out=new)
+        state = state - new
+        state *= keep
+        state += new
+        return state
 
     def scores(self, states: np.ndarray) -> np.ndarray:
         """The logarithm of each class's odds, held where its exponential can't overflow."""
-        found = states @ self.output
-        found += self.bias
-        return np.minimum(found, 60, out=found)
+        return _held(np.matmul(states, self.output, out=self._room("scores", len(states), CLASSES)))
 
     def member_scores(self, states: np.ndarray, told: np.ndarray) -> tuple[np.ndarray, ...]:
         """For the rows of ``told`` in shared classes, in order of their class: rows, members, states, scores, and where each class ends."""
@@ -118,11 +136,12 @@ class GatedNetwork:
         order = np.argsort(cells, kind="stable")
         rows, cells = rows[order], cells[order]
         ends = np.searchsorted(cells, np.arange(0, (SHARED + 1) * MEMBERS, MEMBERS)).tolist()
-        own, scores = states[rows], np.empty((len(rows), MEMBERS), np.float32)
+        own = states.take(rows, axis=0, out=self._room("own", len(rows), HIDDEN + 1), mode="clip")[:, :HIDDEN]
+        scores = self._room("member_scores", len(rows), MEMBERS)
         for i, (a, b) in enumerate(zip(ends, ends[1:])):
             np.matmul(own[a:b], self.members[i], out=scores[a:b])
             scores[a:b] += self.member_bias[i]
-        return rows, cells % MEMBERS, own, np.minimum(scores, 60, out=scores), ends
+        return rows, cells % MEMBERS, own, _held(scores), ends
 
     def train(self, cells: np.ndarray, rate: float = 0.02) -> None:
         """One pass over ``cells``, texts in a row with their end tokens."""
@@ -139,92 +158,138 @@ class GatedNetwork:
             self._window(np.r_[0, cells[-rest:-1]][:, None], cells[-rest:, None], np.zeros((1, HIDDEN), np.float32), rate)
 
     def _window(self, read: np.ndarray, told: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
+        """Carry the states over a window and correct the weights; each step's arrays are small enough to stay in the cache."""
         steps, lanes = read.shape
-        past, kept_, states = [], [], []
-        for x in read:
-            state = state * (x != 0)[:, None]  # cell 0 is the end: the next text starts afresh
-            past.append(state)
-            state, *inner = self.step(x, state)
-            kept_.append(inner)
-            states.append(state)
-        every = np.concatenate(states)
-        error = _error(self.scores(every), _class_of(told.ravel()), len(every))
-        slope = {"output": every.T @ error, "bias": error.sum(axis=0), "recurrent": np.zeros_like(self.recurrent)}
-        above = error @ self.output.T
-        slope["members"], slope["member_bias"] = np.empty_like(self.members), np.empty_like(self.member_bias)
-        rows, member, own, wrong, ends = self.member_scores(every, told.ravel())
-        wrong = _error(wrong, member, len(every))
+        told, classes = told.ravel(), _class_of(told)
+        past, above = self._room("past", 2, steps, lanes, HIDDEN)
+        states, gates = self._room("states", steps, lanes, HIDDEN + 1), self._room("gates", steps, 4, lanes, HIDDEN)
+        states[:, :, HIDDEN] = 1
+        every = self._room("slope", len(self.weights))
+        every[:] = 0
+        slope = self._parts(every)
+        for t in range(steps):
+            past[t] = state
+            past[t, read[t] == 0] = 0  # cell 0 is the end: the next text starts afresh
+            state = self.step(read[t], past[t], gates[t])
+            states[t, :, :HIDDEN] = state
+            error = _error(self.scores(states[t]), classes[t], len(told))
+            slope["output"] += states[t].T @ error
+            np.matmul(error, self.output[:HIDDEN].T, out=above[t])
+        rows, member, own, wrong, ends = self.member_scores(states.reshape(-1, HIDDEN + 1), told)
+        wrong, back = _error(wrong, member, len(told)), self._room("back", len(rows), HIDDEN)
+        one = np.ones(len(rows), np.float32)
         for i, (a, b) in enumerate(zip(ends, ends[1:])):
             np.matmul(own[a:b].T, wrong[a:b], out=slope["members"][i])
-            np.sum(wrong[a:b], axis=0, out=slope["member_bias"][i])
-            np.matmul(wrong[a:b], self.members[i].T, out=own[a:b])
-        above[rows] += own
-        above = above.reshape(steps, lanes, HIDDEN)
-        given = np.empty((steps, lanes, 3 * HIDDEN), np.float32)
+            np.matmul(one[a:b], wrong[a:b], out=slope["member_bias"][i])
+            np.matmul(wrong[a:b], self.members[i].T, out=back[a:b])
+        above.reshape(-1, HIDDEN)[rows] += back
+        given = self._room("given_slope", steps * lanes, 3 * HIDDEN).reshape(steps, lanes, 3 * HIDDEN)
         back = np.zeros((lanes, HIDDEN), np.float32)
         for t in range(steps - 1, -1, -1):
-            keep, use, new, own = kept_[t]
-            back = back + above[t]
-            d_new = back * (1 - keep) * (1 - new * new)
-            given[t, :, :HIDDEN] = back * (past[t] - new) * keep * (1 - keep)
-            given[t, :, HIDDEN : 2 * HIDDEN] = d_new * own * use * (1 - use)
-            given[t, :, 2 * HIDDEN :] = d_new
+            keep, use, own, new = gates[t]
+            back += above[t]
+            moved = past[t] - new
+            moved *= keep
+            changed = new * new
+            np.subtract(1, changed, out=changed)
+            renewed = 1 - keep
+            renewed *= back
+            changed *= renewed
+            np.multiply(moved, renewed, out=given[t, :, :HIDDEN])
+            own *= changed
+            own *= use
+            np.multiply(own, 1 - use, out=given[t, :, HIDDEN : 2 * HIDDEN])
+            given[t, :, 2 * HIDDEN :] = changed
             inner = given[t].copy()
-            inner[:, 2 * HIDDEN :] *= use
+            np.multiply(changed, use, out=inner[:, 2 * HIDDEN :])
             slope["recurrent"] += past[t].T @ inner
-            back = (back * keep + inner @ self.recurrent.T) * (read[t] != 0)[:, None]
+            back *= keep
+            back += inner @ self.recurrent.T
+            back[read[t] == 0] = 0
         cells = read.ravel().astype(np.int16)
         order = np.argsort(cells, kind="stable")
         seen, first = np.unique(cells[order], return_index=True)
-        slope["inputs"] = np.zeros_like(self.inputs)
-        slope["inputs"][seen] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
-        self._update(np.concatenate([slope[name].ravel() for name in self.shapes]), rate)
+        given = given.reshape(-1, 3 * HIDDEN).take(order, axis=0, out=self._room("ordered", len(order), 3 * HIDDEN), mode="clip")
+        slope["inputs"][seen] = np.add.reduceat(given.view(np.complex64), first).view(np.float32)  # adds two numbers at a time
+        self._update(every, rate)
         return state
 
     def _update(self, slope: np.ndarray, rate: float) -> None:
-        """Adam, with the slope's norm held at 1."""
-        slope = slope / max(1.0, float(np.linalg.norm(slope)))
+        """Adam, with the slope's norm held at 1; a slice at a time, which stays in the cache."""
         self.updates += 1
-        mean, square = self.moments
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        scale = np.sqrt(square / (1 - 0.99**self.updates)) + 1e-6
-        self.weights -= rate * mean / (1 - 0.9**self.updates) / scale
+        share = 0.1 / max(1.0, float(np.linalg.norm(slope)))
+        unbiased = math.sqrt(1 - 0.99**self.updates)
+        rate *= unbiased / (1 - 0.9**self.updates)
+        for at in range(0, len(slope), CACHED):
+            own, mean, square = slope[at : at + CACHED], *self.moments[:, at : at + CACHED]
+            own *= share
+            mean *= 0.9
+            mean += own
+            own *= own
+            square *= 0.99
+            square += own
+            np.sqrt(square, out=own)
+            own += 1e-6 * unbiased
+            np.divide(mean, own, out=own)
+            own *= rate
+            self.weights[at : at + CACHED] -= own
 
     def log_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log-probability of each text's cells; all texts are read side by side."""
+        """Natural log-probability of each text's cells; texts of like length are read side by side."""
         lengths = np.array([len(t) for t in texts])
         order = np.argsort(-lengths, kind="stable")
-        starts = np.cumsum(lengths) - lengths
-        every, total = np.concatenate(texts), np.zeros(len(texts))
-        begin, left = starts[order], lengths[order]
+        out = np.empty(len(texts))
+        for at in range(0, len(texts), READ):
+            some = order[at : at + READ]
+            out[some] = self._read([texts[i] for i in some], lengths[some])
+        return out
+
+    def _read(self, texts: list[np.ndarray], left: np.ndarray) -> np.ndarray:
+        """Log-probabilities of ``texts``, the longest first; ``left`` holds their lengths."""
+        begin, every, total = np.cumsum(left) - left, np.concatenate(texts), np.zeros(len(texts))
+        active = np.searchsorted(-left, -np.arange(left[0])).tolist()
         state, read, t = np.zeros((len(texts), HIDDEN), np.float32), np.zeros(len(texts), np.int64), 0
-        while len(left) and t < left[0]:
-            states, told, lanes = [], [], []
-            while t < left[0] and len(lanes) * len(lanes[0] if lanes else ()) < SCORED:
-                active = int(np.searchsorted(-left, -t))
-                state = self.step(read[:active], state[:active])[0]
-                read = every[begin[:active] + t]
-                states.append(state)
-                told.append(read)
-                lanes.append(np.arange(active))
+        while t < len(active):
+            first, size = t, 0
+            while t < len(active) and size < SCORED:
+                size += active[t]
                 t += 1
-            passed, cells = np.concatenate(states), np.concatenate(told)
-            scores = self.scores(passed)
-            found = scores[np.arange(len(scores)), _class_of(cells)]
-            found = found - np.log(np.exp(scores, out=scores).sum(axis=1))
+            passed, cells, end = self._room("states", size, HIDDEN + 1), np.empty(size, np.int64), 0
+            passed[:, HIDDEN] = 1
+            for step, n in enumerate(active[first:t], first):
+                state = self.step(read[:n], state[:n], self._room("gates", 4, n, HIDDEN))
+                read = every[begin[:n] + step]
+                passed[end : end + n, :HIDDEN], cells[end : end + n] = state, read
+                end += n
+            found = _log_share(self.scores(passed), _class_of(cells))
             rows, member, _, scores, _ = self.member_scores(passed, cells)
-            found[rows] += scores[np.arange(len(rows)), member] - np.log(np.exp(scores).sum(axis=1))
-            total[: len(lanes[0])] += np.bincount(np.concatenate(lanes), found, len(lanes[0]))
-        out = np.empty(len(texts))
-        out[order] = total
-        return out
+            found[rows] += _log_share(scores, member)
+            end = 0
+            for n in active[first:t]:
+                total[:n] += found[end : end + n]
+                end += n
+        return total
+
+
+def _held(scores: np.ndarray) -> np.ndarray:
+    """``scores``, none above 60; looking for one costs far less than comparing all."""
+    return np.minimum(scores, 60, out=scores) if scores.max(initial=0) > 60 else scores
+
+
+def _row_sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones(rows.shape[1], np.float32)
+
+
+def _log_share(scores: np.ndarray, told: np.ndarray) -> np.ndarray:
+    """The logarithm of what was told's softmax; ``scores`` are lost."""
+    found = scores[np.arange(len(scores)), told]
+    return found - np.log(_row_sums(np.exp(scores, out=scores)))
 
 
 def _error(scores: np.ndarray, told: np.ndarray, texts: int) -> np.ndarray:
     """The slope of the mean loss by each score: its softmax less one for what was told, in place of ``scores``."""
     np.exp(scores, out=scores)
-    scores *= 1 / (texts * (scores @ np.ones((scores.shape[1], 1), np.float32)))
+    scores *= (1 / (texts * _row_sums(scores)))[:, None]
     scores[np.arange(len(scores)), told] -= 1 / texts
     return scores
 
@@ -378,7 +443,7 @@ def scored(documents: DataFrame, model: LanguageModel, counts: DataFrame) -> Dat
         own = shared.value
         network = GatedNetwork(own.weights)
         ids = WordIds()
-        ids.of(known["word"].to_pylist())
+        ids.update(zip(known["word"].to_pylist(), range(len(known))))
         n = known["n"].to_numpy()
         seen = [ids.of(words_of(t or b"")) for t in texts["text"].to_pylist()]
         n = np.concatenate([n, np.zeros(len(ids) - len(n), np.int64)])

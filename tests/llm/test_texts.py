@@ -6,6 +6,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,17 @@ def test_slopes_equal_finite_differences():
         assert slopes[0][at] == pytest.approx((loss(network.weights + moved) - loss(network.weights - moved)) / 0.04, rel=0.05, abs=2e-4)
 
 
+def test_training_uses_its_memory_again():
+    told = np.random.default_rng(3).integers(0, recurrent_lm.CELLS, 60_000)
+    network = recurrent_lm.GatedNetwork()
+    network.train(told)
+    tracemalloc.start()
+    network.train(told)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 3 << 20
+
+
 def test_words_of_one_class_depend_on_the_words_before():
     words = recurrent_lm._own_cells([b"\n", *(b"w%d" % i for i in range(63)), b"cat", b"hat", b"sat", b"mat"])
     cat, hat, sat, mat = (words[w] for w in (b"cat", b"hat", b"sat", b"mat"))
